@@ -126,3 +126,61 @@ def lines_with_margin(items: DataFrame) -> DataFrame:
     """Every order line with its margin; quantity plays no part."""
     return items.select("order_id", "sku", "qty", "revenue", "cost", line_margin().alias("margin"))
 
+
+
+# DuckDB statements of what the export jobs return, over the tables registered
+# under their own names, with as_of 2025-01-01 and days 90. Tests compare the
+# Spark jobs with them.
+PERIOD_FILTER_SQL = """
+SELECT * FROM order_versions
+WHERE date >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 90 DAY
+"""
+
+DEDUP_ORDERS_SQL = f"""
+SELECT id, external_id, date, channel, seller_id, status, updated_at, delivered_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY external_id
+        ORDER BY delivered_at IS NULL,
+                 COALESCE(delivered_at, updated_at) DESC NULLS LAST,
+                 id
+    ) AS rn
+    FROM (SELECT DISTINCT * FROM ({PERIOD_FILTER_SQL}))
+)
+WHERE rn = 1
+"""
+
+ORDER_LINES_SQL = f"""
+SELECT d.id AS order_id, d.date, d.channel, s.name AS seller, d.external_id,
+       i.sku, i.qty, i.revenue, i.cost,
+       CAST(i.revenue - i.cost AS DECIMAL(18,2)) AS margin, d.status
+FROM ({DEDUP_ORDERS_SQL}) d
+LEFT JOIN order_items i ON i.order_id = d.id
+LEFT JOIN sellers s ON s.id = d.seller_id
+"""
+
+EXPORT_PROJECTION_SQL = """
+SELECT d.id AS order_id, d.date, d.channel, s.name AS seller, d.external_id,
+       i.sku, i.qty, i.revenue, i.cost,
+       CAST(i.revenue - i.cost AS DECIMAL(18,2)) AS margin, d.status
+FROM (SELECT DISTINCT * FROM order_versions) d
+LEFT JOIN order_items i ON i.order_id = d.id
+LEFT JOIN sellers s ON s.id = d.seller_id
+"""
+
+LINE_MARGIN_SQL = """
+SELECT order_id, sku, qty, revenue, cost, CAST(revenue - cost AS DECIMAL(18,2)) AS margin
+FROM order_items
+"""
+
+JOIN_ITEMS_SQL = f"""
+SELECT d.id AS order_id, d.external_id, i.sku, i.qty, i.revenue, i.cost
+FROM ({DEDUP_ORDERS_SQL}) d
+LEFT JOIN order_items i ON i.order_id = d.id
+"""
+
+JOIN_SELLERS_SQL = """
+SELECT v.id, v.external_id, v.seller_id, s.name AS seller
+FROM (SELECT DISTINCT * FROM order_versions) v
+LEFT JOIN sellers s ON s.id = v.seller_id
+"""

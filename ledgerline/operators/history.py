@@ -38,3 +38,36 @@ def status_transitions(versions: DataFrame) -> DataFrame:
         F.lead("id").over(w).alias("_next_id"),
     ).where(F.col("_next_id").isNotNull())
     return pairs.groupBy("from_status", "to_status").agg(F.count("*").alias("transitions"))
+
+
+# DuckDB statements of what the history jobs return.
+DEDUP_RULE_DISAGREEMENTS_SQL = """
+WITH v AS (SELECT DISTINCT * FROM order_versions),
+k AS (
+    SELECT external_id, id, status, row_number() OVER (
+        PARTITION BY external_id
+        ORDER BY delivered_at IS NULL, COALESCE(delivered_at, updated_at) DESC NULLS LAST, id) AS rn
+    FROM v
+),
+l AS (
+    SELECT external_id, id, status, row_number() OVER (
+        PARTITION BY external_id ORDER BY updated_at DESC NULLS LAST, id) AS rn
+    FROM v
+)
+SELECT k.external_id, k.id AS kept_id, l.id AS latest_id, k.status AS kept_status,
+       l.status AS latest_status
+FROM k JOIN l ON l.external_id = k.external_id AND l.rn = 1
+WHERE k.rn = 1 AND k.id <> l.id
+"""
+
+STATUS_TRANSITIONS_SQL = """
+WITH v AS (SELECT DISTINCT external_id, id, updated_at, status FROM order_versions),
+p AS (
+    SELECT status AS from_status,
+           lead(status) OVER (PARTITION BY external_id ORDER BY updated_at NULLS FIRST, id) AS to_status,
+           lead(id) OVER (PARTITION BY external_id ORDER BY updated_at NULLS FIRST, id) AS next_id
+    FROM v
+)
+SELECT from_status, to_status, COUNT(*) AS transitions FROM p
+WHERE next_id IS NOT NULL GROUP BY from_status, to_status
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF
 from ledgerline.functions.columns import ts_literal
+from ledgerline.operators.export import DEDUP_ORDERS_SQL, ORDER_LINES_SQL
 from ledgerline.schemas import STATUSES
 
 # Names of the four report checks, in report order.
@@ -274,3 +275,139 @@ def enforce_contract(contract: DataFrame) -> None:
     n = contract_violations(contract)
     if n > 0:
         raise ValueError(f"schema contract violated by {n} rows or keys")
+
+
+# DuckDB statements of what the check and profile jobs return (as_of 2025-01-01, days 90).
+QTY_LE_0_SQL = f"""
+SELECT order_id, external_id, sku, qty, status FROM ({ORDER_LINES_SQL}) WHERE qty <= 0
+"""
+
+MARGIN_LT_0_SQL = f"""
+SELECT order_id, external_id, sku, revenue, cost, margin, status
+FROM ({ORDER_LINES_SQL}) WHERE margin < 0
+"""
+
+MISSING_REFS_SQL = f"""
+SELECT order_id, external_id, seller, channel, status
+FROM ({ORDER_LINES_SQL}) WHERE seller IS NULL OR channel IS NULL OR channel = ''
+"""
+
+DUPLICATE_EXTERNAL_IDS_SQL = f"""
+SELECT external_id, COUNT(*) AS cnt FROM ({ORDER_LINES_SQL}) GROUP BY external_id HAVING COUNT(*) > 1
+"""
+
+QUALITY_GATE_SQL = f"""
+WITH c AS (
+    SELECT 'qty_le_0' AS "check", (SELECT COUNT(*) FROM ({QTY_LE_0_SQL})) AS issues
+    UNION ALL SELECT 'margin_lt_0', (SELECT COUNT(*) FROM ({MARGIN_LT_0_SQL}))
+    UNION ALL SELECT 'missing_refs', (SELECT COUNT(*) FROM ({MISSING_REFS_SQL}))
+    UNION ALL SELECT 'duplicate_external_ids', (SELECT COUNT(*) FROM ({DUPLICATE_EXTERNAL_IDS_SQL}))
+)
+SELECT "check", issues, issues = 0 AS passed FROM c
+UNION ALL SELECT 'total_issues', SUM(issues), SUM(issues) = 0 FROM c
+"""
+
+DUPLICATE_EXTERNAL_IDS_RAW_SQL = """
+SELECT external_id, COUNT(*) AS cnt, COUNT(DISTINCT id) AS versions
+FROM order_versions GROUP BY external_id HAVING COUNT(*) > 1
+"""
+
+ORPHAN_ITEMS_SQL = """
+SELECT * FROM order_items i
+WHERE NOT EXISTS (SELECT 1 FROM order_versions v WHERE v.id = i.order_id)
+"""
+
+UNKNOWN_SELLER_ORDERS_SQL = """
+SELECT DISTINCT id, external_id, seller_id FROM order_versions v
+WHERE seller_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM sellers s WHERE s.id = v.seller_id)
+"""
+
+REPEATED_ROWS_SQL = """
+WITH c AS (
+    SELECT 'sellers' AS table_name, (SELECT COUNT(*) FROM sellers) AS rows,
+           (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM sellers)) AS distinct_rows
+    UNION ALL
+    SELECT 'order_versions', (SELECT COUNT(*) FROM order_versions),
+           (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM order_versions))
+    UNION ALL
+    SELECT 'order_items', (SELECT COUNT(*) FROM order_items),
+           (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM order_items))
+)
+SELECT table_name, rows, distinct_rows, rows - distinct_rows AS extra_copies FROM c
+"""
+
+SCHEMA_CONTRACT_SQL = """
+SELECT 'sellers' AS table_name, 'id' AS column_name, 'not_null' AS rule,
+       COUNT(*) FILTER (WHERE id IS NULL) AS violations FROM sellers
+UNION ALL SELECT 'sellers', 'name', 'not_null', COUNT(*) FILTER (WHERE name IS NULL) FROM sellers
+UNION ALL SELECT 'order_versions', 'id', 'not_null', COUNT(*) FILTER (WHERE id IS NULL) FROM order_versions
+UNION ALL SELECT 'order_versions', 'external_id', 'not_null',
+    COUNT(*) FILTER (WHERE external_id IS NULL) FROM order_versions
+UNION ALL SELECT 'order_versions', 'date', 'not_null', COUNT(*) FILTER (WHERE date IS NULL) FROM order_versions
+UNION ALL SELECT 'order_versions', 'channel', 'not_null',
+    COUNT(*) FILTER (WHERE channel IS NULL) FROM order_versions
+UNION ALL SELECT 'order_versions', 'status', 'not_null',
+    COUNT(*) FILTER (WHERE status IS NULL) FROM order_versions
+UNION ALL SELECT 'order_versions', 'updated_at', 'not_null',
+    COUNT(*) FILTER (WHERE updated_at IS NULL) FROM order_versions
+UNION ALL SELECT 'order_items', 'order_id', 'not_null',
+    COUNT(*) FILTER (WHERE order_id IS NULL) FROM order_items
+UNION ALL SELECT 'order_items', 'sku', 'not_null', COUNT(*) FILTER (WHERE sku IS NULL) FROM order_items
+UNION ALL SELECT 'order_items', 'qty', 'not_null', COUNT(*) FILTER (WHERE qty IS NULL) FROM order_items
+UNION ALL SELECT 'order_items', 'revenue', 'not_null',
+    COUNT(*) FILTER (WHERE revenue IS NULL) FROM order_items
+UNION ALL SELECT 'order_items', 'cost', 'not_null', COUNT(*) FILTER (WHERE cost IS NULL) FROM order_items
+UNION ALL SELECT 'sellers', 'id', 'primary_key',
+    (SELECT COUNT(*) FROM (SELECT id FROM sellers WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1))
+UNION ALL SELECT 'order_versions', 'id', 'primary_key',
+    (SELECT COUNT(*) FROM (SELECT id FROM order_versions WHERE id IS NOT NULL
+                           GROUP BY id HAVING COUNT(*) > 1))
+"""
+
+FUTURE_DATED_ORDERS_SQL = """
+SELECT DISTINCT id, external_id, date, updated_at, delivered_at,
+       COALESCE(date > TIMESTAMP '2025-01-01', false) AS future_date,
+       COALESCE(updated_at > TIMESTAMP '2025-01-01', false) AS future_update,
+       COALESCE(delivered_at > TIMESTAMP '2025-01-01', false) AS future_delivery
+FROM order_versions
+WHERE date > TIMESTAMP '2025-01-01' OR updated_at > TIMESTAMP '2025-01-01'
+   OR delivered_at > TIMESTAMP '2025-01-01'
+"""
+
+TIMESTAMP_ORDER_VIOLATIONS_SQL = """
+SELECT DISTINCT id, external_id, 'updated_before_date' AS rule FROM order_versions WHERE updated_at < date
+UNION
+SELECT DISTINCT id, external_id, 'delivered_before_date' FROM order_versions WHERE delivered_at < date
+UNION
+SELECT DISTINCT id, external_id, 'delivered_without_status' FROM order_versions
+WHERE delivered_at IS NOT NULL AND (status IS NULL OR status <> 'delivered')
+"""
+
+STATUS_DOMAIN_CHECK_SQL = """
+SELECT status, COUNT(*) AS rows,
+       COALESCE(status IN ('created', 'paid', 'prod_started', 'shipped', 'delivered', 'cancelled'), false)
+           AS known,
+       CASE
+           WHEN status IN ('created', 'paid', 'prod_started', 'shipped', 'delivered', 'cancelled') THEN status
+           WHEN lower(trim(status, ' ' || chr(9) || chr(10) || chr(13)))
+                IN ('created', 'paid', 'prod_started', 'shipped', 'delivered', 'cancelled')
+               THEN lower(trim(status, ' ' || chr(9) || chr(10) || chr(13)))
+       END AS canonical
+FROM order_versions GROUP BY status
+"""
+
+CHANNEL_VARIANTS_SQL = """
+SELECT channel, COUNT(*) AS rows, NULLIF(lower(trim(channel, ' ' || chr(9))), '') AS canonical
+FROM order_versions GROUP BY channel
+"""
+
+VERSION_COUNTS_SQL = """
+SELECT versions, COUNT(*) AS orders
+FROM (SELECT external_id, COUNT(DISTINCT id) AS versions FROM order_versions GROUP BY external_id)
+GROUP BY versions
+"""
+
+ORDERS_WITHOUT_ITEMS_SQL = f"""
+SELECT id AS order_id, external_id, status FROM ({DEDUP_ORDERS_SQL}) d
+WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = d.id)
+"""

@@ -21,6 +21,7 @@ from ledgerline.functions.columns import (
     ts_literal,
 )
 from ledgerline.operators import export
+from ledgerline.operators.export import DEDUP_ORDERS_SQL, ORDER_LINES_SQL
 
 
 def _summary_measures():
@@ -295,3 +296,163 @@ __all__ = [
     "period_comparison",
     "margin_reconciliation",
 ]
+
+
+# DuckDB statements of what the sales jobs return (as_of 2025-01-01, days 90).
+
+SALES_SUMMARY_SQL = f"""
+SELECT channel, seller,
+       COALESCE(SUM(revenue), 0) AS revenue_sum,
+       COALESCE(SUM(cost), 0) AS cost_sum,
+       COALESCE(SUM(margin), 0) AS margin_sum,
+       COUNT(sku) AS items_count,
+       COUNT(DISTINCT order_id) AS orders_count
+FROM ({ORDER_LINES_SQL})
+WHERE channel IS NOT NULL AND seller IS NOT NULL
+GROUP BY channel, seller
+"""
+
+SALES_SUMMARY_NULL_KEYS_SQL = f"""
+SELECT channel, seller,
+       COALESCE(SUM(revenue), 0) AS revenue_sum,
+       COALESCE(SUM(cost), 0) AS cost_sum,
+       COALESCE(SUM(margin), 0) AS margin_sum,
+       COUNT(sku) AS items_count,
+       COUNT(DISTINCT order_id) AS orders_count
+FROM ({ORDER_LINES_SQL})
+GROUP BY channel, seller
+"""
+
+MARGIN_BY_CHANNEL_SQL = f"""
+SELECT channel, COALESCE(SUM(margin), 0) AS margin
+FROM ({ORDER_LINES_SQL})
+WHERE channel IS NOT NULL
+GROUP BY channel
+"""
+
+MARGIN_RECONCILIATION_SQL = f"""
+WITH c AS ({MARGIN_BY_CHANNEL_SQL}),
+     s AS (SELECT channel, SUM(margin_sum) AS m FROM ({SALES_SUMMARY_SQL}) GROUP BY channel)
+SELECT c.channel, c.margin AS channel_margin, COALESCE(s.m, 0) AS summary_margin,
+       c.margin - COALESCE(s.m, 0) AS unmatched_margin
+FROM c LEFT JOIN s ON s.channel = c.channel
+"""
+
+SUMMARY_ROLLUP_SQL = f"""
+WITH l AS (SELECT * FROM ({ORDER_LINES_SQL}) WHERE channel IS NOT NULL AND seller IS NOT NULL)
+SELECT 'seller' AS level, channel, seller, COALESCE(SUM(revenue), 0) AS revenue_sum,
+       COALESCE(SUM(cost), 0) AS cost_sum, COALESCE(SUM(margin), 0) AS margin_sum,
+       COUNT(sku) AS items_count, COUNT(DISTINCT order_id) AS orders_count
+FROM l GROUP BY channel, seller
+UNION ALL
+SELECT 'channel', channel, NULL, COALESCE(SUM(revenue), 0), COALESCE(SUM(cost), 0),
+       COALESCE(SUM(margin), 0), COUNT(sku), COUNT(DISTINCT order_id)
+FROM l GROUP BY channel
+UNION ALL
+SELECT 'all', NULL, NULL, COALESCE(SUM(revenue), 0), COALESCE(SUM(cost), 0),
+       COALESCE(SUM(margin), 0), COUNT(sku), COUNT(DISTINCT order_id)
+FROM l
+"""
+
+DAILY_SALES_SQL = f"""
+SELECT CAST(date AS DATE) AS day, channel,
+       COALESCE(SUM(revenue), 0) AS revenue_sum, COALESCE(SUM(cost), 0) AS cost_sum,
+       COALESCE(SUM(margin), 0) AS margin_sum, COUNT(sku) AS lines,
+       COUNT(DISTINCT order_id) AS orders
+FROM ({ORDER_LINES_SQL})
+GROUP BY 1, 2
+"""
+
+MONTHLY_MARGIN_TREND_SQL = f"""
+WITH m AS (
+    SELECT CAST(date_trunc('month', date) AS DATE) AS month, channel,
+           COALESCE(SUM(margin), 0) AS margin
+    FROM ({ORDER_LINES_SQL}) WHERE channel IS NOT NULL GROUP BY 1, 2
+)
+SELECT m.month, m.channel, m.margin, p.margin AS prev_margin, m.margin - p.margin AS change
+FROM m LEFT JOIN m p
+  ON p.channel = m.channel AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+CUMULATIVE_MARGIN_SQL = f"""
+WITH d AS (
+    SELECT channel, CAST(date AS DATE) AS day, COALESCE(SUM(margin), 0) AS day_margin
+    FROM ({ORDER_LINES_SQL}) WHERE channel IS NOT NULL GROUP BY 1, 2
+)
+SELECT channel, day, day_margin,
+       SUM(day_margin) OVER (PARTITION BY channel ORDER BY day) AS running_margin
+FROM d
+"""
+
+ORDER_TOTALS_SQL = f"""
+SELECT d.id AS order_id, d.external_id, d.channel, d.status,
+       COUNT(i.order_id) AS lines, COALESCE(SUM(i.qty), 0) AS qty_sum,
+       COALESCE(SUM(i.revenue), 0) AS revenue_sum, COALESCE(SUM(i.cost), 0) AS cost_sum,
+       COALESCE(SUM(i.revenue - i.cost), 0) AS margin_sum
+FROM ({DEDUP_ORDERS_SQL}) d
+LEFT JOIN order_items i ON i.order_id = d.id
+GROUP BY d.id, d.external_id, d.channel, d.status
+"""
+
+TOP_SKUS_BY_REVENUE_SQL = f"""
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY revenue_sum DESC, sku) AS INTEGER) AS rank,
+           sku, revenue_sum, qty_sum, lines
+    FROM (
+        SELECT sku, COALESCE(SUM(revenue), 0) AS revenue_sum, COALESCE(SUM(qty), 0) AS qty_sum,
+               COUNT(*) AS lines
+        FROM ({ORDER_LINES_SQL}) WHERE sku IS NOT NULL GROUP BY sku
+    )
+) WHERE rank <= 20
+"""
+
+TOP_SELLERS_PER_CHANNEL_SQL = f"""
+SELECT * FROM (
+    SELECT channel,
+           CAST(row_number() OVER (PARTITION BY channel ORDER BY margin_sum DESC, seller) AS INTEGER)
+               AS rank,
+           seller, margin_sum, orders_count
+    FROM ({SALES_SUMMARY_SQL})
+) WHERE rank <= 5
+"""
+
+SKU_CATEGORY_SUMMARY_SQL = f"""
+SELECT upper(trim(split_part(sku, '-', 1), ' ' || chr(9) || chr(10) || chr(13))) AS category,
+       COUNT(*) AS lines, COALESCE(SUM(qty), 0) AS qty_sum,
+       COALESCE(SUM(revenue), 0) AS revenue_sum, COALESCE(SUM(margin), 0) AS margin_sum
+FROM ({ORDER_LINES_SQL}) WHERE sku IS NOT NULL GROUP BY 1
+"""
+
+DELIVERY_LEAD_TIMES_SQL = f"""
+SELECT channel, COUNT(*) AS delivered_orders,
+       AVG(epoch(delivered_at - date) / 3600.0) AS avg_lead_hours,
+       MIN(epoch(delivered_at - date) / 3600.0) AS min_lead_hours,
+       MAX(epoch(delivered_at - date) / 3600.0) AS max_lead_hours
+FROM ({DEDUP_ORDERS_SQL}) WHERE delivered_at IS NOT NULL GROUP BY channel
+"""
+
+PERIOD_COMPARISON_SQL = f"""
+WITH prior AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY external_id
+            ORDER BY delivered_at IS NULL, COALESCE(delivered_at, updated_at) DESC NULLS LAST, id
+        ) AS rn
+        FROM (SELECT DISTINCT * FROM order_versions
+              WHERE date >= TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 180 DAY
+                AND date < TIMESTAMP '2025-01-01 00:00:00' - INTERVAL 90 DAY)
+    ) WHERE rn = 1
+),
+prev AS (
+    SELECT p.channel, COALESCE(SUM(i.revenue - i.cost), 0) AS m
+    FROM prior p
+    LEFT JOIN order_items i ON i.order_id = p.id
+    LEFT JOIN sellers s ON s.id = p.seller_id
+    WHERE p.channel IS NOT NULL GROUP BY p.channel
+),
+cur AS ({MARGIN_BY_CHANNEL_SQL})
+SELECT COALESCE(cur.channel, prev.channel) AS channel,
+       COALESCE(cur.margin, 0) AS current_margin, COALESCE(prev.m, 0) AS previous_margin,
+       COALESCE(cur.margin, 0) - COALESCE(prev.m, 0) AS change
+FROM cur FULL OUTER JOIN prev ON prev.channel = cur.channel
+"""
