@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF, DEFAULT_DAYS
 from ledgerline.operators import approx, export, funnel, history, quality, sales
+from ledgerline.operators import sellers as sellers_ops
 from ledgerline.sources import tables
 
 
@@ -351,3 +352,16 @@ def dedup_rule_disagreements(spark, data_dir):
 def status_transitions(spark, data_dir):
     """Counts of consecutive status pairs per order."""
     return history.status_transitions(tables.order_versions(spark, data_dir))
+
+
+# --- seller dimension -----------------------------------------------------------
+
+
+def seller_name_collisions(spark, data_dir):
+    """Normalised seller names shared by several ids."""
+    return sellers_ops.seller_name_collisions(tables.sellers(spark, data_dir))
+
+
+def seller_identity_groups(spark, data_dir):
+    """Seller ids grouped transitively by shared normalised names."""
+    return sellers_ops.seller_identity_groups(tables.sellers(spark, data_dir))
