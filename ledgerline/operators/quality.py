@@ -89,6 +89,37 @@ def quality_gate(checks: Mapping[str, DataFrame]) -> DataFrame:
     return per_check.unionByName(total).withColumn("passed", F.col("issues") == 0)
 
 
+def gate_from_lines(lines: DataFrame) -> DataFrame:
+    """The gate table straight from the export, in two passes instead of four.
+
+    The three row checks are counted in one aggregate; the duplicate check
+    needs its own grouping by key. Counts equal those of :func:`quality_gate`.
+    """
+    missing = F.col("seller").isNull() | F.col("channel").isNull() | (F.col("channel") == "")
+    row_checks = lines.agg(
+        F.count_if(F.col("qty") <= 0).alias("qty_le_0"),
+        F.count_if(F.col("margin") < 0).alias("margin_lt_0"),
+        F.count_if(missing).alias("missing_refs"),
+    ).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("issues"))
+                    for c in ("qty_le_0", "margin_lt_0", "missing_refs")
+                ]
+            )
+        )
+    )
+    dup = duplicate_external_ids(lines).agg(F.count("*").cast("bigint").alias("issues")).select(
+        F.lit("duplicate_external_ids").alias("check"), "issues"
+    )
+    per_check = row_checks.unionByName(dup)
+    total = per_check.agg(F.sum("issues").cast("bigint").alias("issues")).select(
+        F.lit("total_issues").alias("check"), "issues"
+    )
+    return per_check.unionByName(total).withColumn("passed", F.col("issues") == 0)
+
+
 def enforce_gate(total_issues: int) -> None:
     """Fail the run when the checks found any issue."""
     if total_issues > 0:

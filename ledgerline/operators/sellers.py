@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.export import keep_first
+from ledgerline.sources import storage
 
 
 def refresh_sellers(stored: DataFrame, feed_rows: DataFrame) -> DataFrame:
@@ -77,6 +78,7 @@ def seller_identity_groups(sellers: DataFrame, checkpoint_every: int = 4) -> Dat
         .select("id", name_key().alias("name_key"))
         .distinct()
     )
+    storage.ensure_checkpoint_dir(sellers.sparkSession)
     labels = ids.withColumn("label", F.col("id"))
     rounds = 0
     while True:

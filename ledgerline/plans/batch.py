@@ -242,7 +242,7 @@ def duplicate_external_ids(spark, data_dir, days=DEFAULT_DAYS, as_of=DEFAULT_AS_
 
 def quality_gate(spark, data_dir, days=DEFAULT_DAYS, as_of=DEFAULT_AS_OF):
     """Issue counts of the four checks, their total and the verdict."""
-    return quality.quality_gate(quality.run_checks(order_lines(spark, data_dir, days, as_of)))
+    return quality.gate_from_lines(order_lines(spark, data_dir, days, as_of))
 
 
 def duplicate_external_ids_raw(spark, data_dir):

@@ -28,6 +28,17 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint()`` at the shared folder when the context has no folder yet."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = f"{work_root(spark)}/ledgerline/checkpoints"
+    sc.setCheckpointDir(path)
+    return path
+
+
 def fingerprint(*parts) -> str:
     """Short stable hash of job parameters, used to name and tag outputs."""
     text = "\x1f".join(str(p) for p in parts)

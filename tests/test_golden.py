@@ -158,3 +158,11 @@ def test_negative_days_rejected(fixture):
     versions, items, sellers = fixture
     with pytest.raises(ValueError):
         export.order_lines(versions, items, sellers, -1, AS_OF)
+
+
+def test_gate_from_lines_equals_gate_of_checks(fixture):
+    versions, items, sellers = fixture
+    lines = export.order_lines(versions, items, sellers, DAYS, AS_OF)
+    a = sorted(map(tuple, quality.gate_from_lines(lines).collect()))
+    b = sorted(map(tuple, quality.quality_gate(quality.run_checks(lines)).collect()))
+    assert a == b
