@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.export import best_version_order, keep_first
+from ledgerline.sources import storage
 
 
 def dedup_rule_disagreements(versions: DataFrame) -> DataFrame:
@@ -28,16 +29,64 @@ def dedup_rule_disagreements(versions: DataFrame) -> DataFrame:
     )
 
 
-def status_transitions(versions: DataFrame) -> DataFrame:
-    """Counts of (status, next status) between consecutive versions of an order."""
+def consecutive_pairs(
+    df: DataFrame, key: str, order: list[str], value: str, partitions: int | None = None
+) -> DataFrame:
+    """(value, next value) of consecutive rows of each key under ``order``, hot keys split.
+
+    Rows are range-partitioned on (key, order), so a key with a large share
+    of the rows spreads over several partitions. Pairs inside a partition
+    come from a window over (key, partition); a key cut by partition edges
+    gets its missing pairs from the last row of one partition and the first
+    row of the next. Only keys that span an edge are stitched, and there are
+    at most as many of them as partitions, so that set is broadcast with a
+    proven size bound. The partitioned rows are checkpointed once (an eager
+    job) so that all branches see the same partition of every row.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds come from sampling, so every branch must read one materialised
+    # partitioning: a reliable checkpoint in the shared folder fixes the ids.
+    storage.ensure_checkpoint_dir(spark)
+    ranged = (
+        df.repartitionByRange(n, key, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    )
+    inner = Window.partitionBy(key, "_pid").orderBy(*order)
+    within = ranged.select(
+        F.col(value).alias("from_value"),
+        F.lead(value).over(inner).alias("to_value"),
+        F.lead(F.lit(1)).over(inner).alias("_has_next"),
+    ).where(F.col("_has_next").isNotNull())
+    edges = ranged.groupBy("_pid").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
+    spanning = edges.select(F.col("_hi").alias(key)).intersect(edges.select(F.col("_lo").alias(key)))
+    ends = (
+        ranged.join(F.broadcast(spanning), key, "left_semi")
+        .groupBy(key, "_pid")
+        .agg(
+            F.min_by(value, F.struct(*order)).alias("_first"),
+            F.max_by(value, F.struct(*order)).alias("_last"),
+        )
+    )
+    across = Window.partitionBy(key).orderBy("_pid")
+    stitched = ends.select(
+        F.col("_last").alias("from_value"),
+        F.lead("_first").over(across).alias("to_value"),
+        F.lead("_pid").over(across).alias("_next_pid"),
+    ).where(F.col("_next_pid").isNotNull())
+    return within.drop("_has_next").unionByName(stitched.drop("_next_pid"))
+
+
+def status_transitions(versions: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Counts of (status, next status) between consecutive versions of an order.
+
+    Versions are ordered by update time, then id; exact repeats count once.
+    """
     distinct = versions.select("external_id", "id", "updated_at", "status").distinct()
-    w = Window.partitionBy("external_id").orderBy(F.col("updated_at").asc_nulls_first(), "id")
-    pairs = distinct.select(
-        F.col("status").alias("from_status"),
-        F.lead("status").over(w).alias("to_status"),
-        F.lead("id").over(w).alias("_next_id"),
-    ).where(F.col("_next_id").isNotNull())
-    return pairs.groupBy("from_status", "to_status").agg(F.count("*").alias("transitions"))
+    pairs = consecutive_pairs(distinct, "external_id", ["updated_at", "id"], "status", partitions)
+    return (
+        pairs.groupBy(F.col("from_value").alias("from_status"), F.col("to_value").alias("to_status"))
+        .agg(F.count("*").alias("transitions"))
+    )
 
 
 # DuckDB statements of what the history jobs return.

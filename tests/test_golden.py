@@ -166,3 +166,19 @@ def test_gate_from_lines_equals_gate_of_checks(fixture):
     a = sorted(map(tuple, quality.gate_from_lines(lines).collect()))
     b = sorted(map(tuple, quality.quality_gate(quality.run_checks(lines)).collect()))
     assert a == b
+
+
+def test_transitions_of_a_key_cut_by_partitions(spark):
+    from ledgerline.operators import history
+
+    # One made-up order with many versions, so range partitions cut it.
+    t0 = dt.datetime(2024, 1, 1)
+    statuses = ["created", "paid", "prod_started", "shipped", "delivered"]
+    rows = [(i, "HOT", t0, "site", 1, statuses[i % 5], t0 + dt.timedelta(minutes=i), None) for i in range(1, 401)]
+    rows += [(1000 + i, f"K{i}", t0, "site", 1, "paid", t0 + dt.timedelta(hours=i), None) for i in range(50)]
+    df = spark.createDataFrame(rows, schemas.ORDER_VERSIONS)
+    got = {(r.from_status, r.to_status): r.transitions for r in history.status_transitions(df, partitions=7).collect()}
+    expected = {}
+    for a, b in zip(rows[:399], rows[1:400]):
+        expected[(a[5], b[5])] = expected.get((a[5], b[5]), 0) + 1
+    assert got == expected
