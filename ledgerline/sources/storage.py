@@ -21,8 +21,8 @@ _VERSION = re.compile(r"^v-(\d{8})(?:-([0-9a-f]+))?$")
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder)."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
     return root.rstrip("/")
@@ -103,6 +103,20 @@ def publish(df: DataFrame, root: str, tag: str | None = None, fmt: str = "parque
     return path
 
 
+def publish_counted(df: DataFrame, root: str, tag: str | None = None) -> tuple[str, int]:
+    """Publish ``df`` as Parquet and return the version path and the rows written.
+
+    The row count is an observed metric of the write job itself, so no
+    second job reads the data back to count it.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    obs = Observation()
+    path = publish(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, tag=tag)
+    return path, int(obs.get["rows"])
+
+
 def read_latest(
     spark: SparkSession, root: str, schema: StructType | None = None, tag: str | None = None
 ) -> DataFrame:
