@@ -50,6 +50,21 @@ def write_csv_text(df: DataFrame, root: str, order_by: Sequence[Column] = (), ta
     return storage.publish(lines.orderBy(*sort).select("line"), root, tag=tag, fmt="text")
 
 
+def read_text_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of a text dataset in file order: part files by name, lines by position.
+
+    Each part file is read as one split (part files are written well under
+    the split size), so ``monotonically_increasing_id`` follows line order.
+    """
+    return (
+        spark.read.text(path)
+        .withColumn("_file", F.input_file_name())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .orderBy("_file", "_pos")
+        .select(F.col("value").alias("line"))
+    )
+
+
 def write_dataset(df: DataFrame, root: str, fmt: str = "parquet", tag: str | None = None) -> str:
     """Publish one result table whole; an empty table still gets its columns (Parquet)."""
     if fmt == "csv":
