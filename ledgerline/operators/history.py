@@ -76,6 +76,59 @@ def consecutive_pairs(
     return within.drop("_has_next").unionByName(stitched.drop("_next_pid"))
 
 
+def neighbour(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    value: str,
+    direction: str = "previous",
+    partitions: int | None = None,
+) -> DataFrame:
+    """``df`` with ``_neighbour``: ``value`` of the previous or next row of the same key.
+
+    Like :func:`consecutive_pairs`, rows are range-partitioned on (key,
+    order) so a hot key spreads over several partitions; a window over (key,
+    partition) gives the neighbour inside a partition, and the first (or
+    last) row of a key's slice takes it from the adjacent slice. The edge
+    table has at most two rows per partition and is broadcast.
+    """
+    if direction not in ("previous", "next"):
+        raise ValueError("direction is 'previous' or 'next'")
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    storage.ensure_checkpoint_dir(spark)
+    ranged = df.repartitionByRange(n, key, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    asc = Window.partitionBy(key, "_pid").orderBy(*order)
+    desc = Window.partitionBy(key, "_pid").orderBy(*[F.col(c).desc() for c in order])
+    if direction == "previous":
+        local = ranged.withColumn("_neighbour", F.lag(value).over(asc)).withColumn(
+            "_edge", F.row_number().over(asc) == 1
+        )
+    else:
+        local = ranged.withColumn("_neighbour", F.lead(value).over(asc)).withColumn(
+            "_edge", F.row_number().over(desc) == 1
+        )
+    edges = ranged.groupBy("_pid").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
+    spanning = edges.select(F.col("_hi").alias(key)).intersect(edges.select(F.col("_lo").alias(key)))
+    ends = (
+        ranged.join(F.broadcast(spanning), key, "left_semi")
+        .groupBy(key, "_pid")
+        .agg(
+            F.min_by(value, F.struct(*order)).alias("_first"),
+            F.max_by(value, F.struct(*order)).alias("_last"),
+        )
+    )
+    across = Window.partitionBy(key).orderBy("_pid")
+    if direction == "previous":
+        fill = ends.select(key, "_pid", F.lag("_last").over(across).alias("_fill"))
+    else:
+        fill = ends.select(key, "_pid", F.lead("_first").over(across).alias("_fill"))
+    joined = local.join(F.broadcast(fill), [key, "_pid"], "left")
+    return joined.withColumn(
+        "_neighbour", F.when(F.col("_edge"), F.col("_fill")).otherwise(F.col("_neighbour"))
+    ).drop("_pid", "_edge", "_fill")
+
+
 def status_transitions(versions: DataFrame, partitions: int | None = None) -> DataFrame:
     """Counts of (status, next status) between consecutive versions of an order.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators import history
 from ledgerline.operators.export import keep_first
 from ledgerline.sources import storage
 
@@ -20,25 +21,27 @@ def refresh_sellers(stored: DataFrame, feed_rows: DataFrame) -> DataFrame:
     return kept.unionByName(latest)
 
 
-def seller_history(feed_rows: DataFrame) -> DataFrame:
+def seller_history(feed_rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per period during which a seller name held, from the fed seller rows.
 
     Rows of an id are ordered by (received_at, file_name, line_no);
-    consecutive rows with the same name form one period.
+    consecutive rows with the same name form one period. Previous names and
+    next period starts come from :func:`neighbour`, which splits a seller id
+    with very many rows across tasks instead of holding it in one window.
     """
-    w = Window.partitionBy("id").orderBy("received_at", "file_name", "line_no")
-    starts = (
-        feed_rows.withColumn("_prev", F.lag("name").over(w))
-        .withColumn("_first", F.row_number().over(w) == 1)
-        .where(F.col("_first") | ~F.col("_prev").eqNullSafe(F.col("name")))
-    )
-    p = Window.partitionBy("id").orderBy("received_at", "file_name", "line_no")
-    return starts.select(
+    order = ["received_at", "file_name", "line_no"]
+    rows = feed_rows.select("id", "name", *order)
+    with_prev = history.neighbour(rows, "id", order, "name", "previous", partitions)
+    starts = with_prev.where(
+        F.col("_neighbour").isNull() | (F.col("_neighbour") != F.col("name"))
+    ).drop("_neighbour")
+    with_next = history.neighbour(starts, "id", order, "received_at", "next", partitions)
+    return with_next.select(
         "id",
         "name",
         F.col("received_at").alias("valid_from"),
-        F.lead("received_at").over(p).alias("valid_to"),
-        F.lead("line_no").over(p).isNull().alias("is_current"),
+        F.col("_neighbour").alias("valid_to"),
+        F.col("_neighbour").isNull().alias("is_current"),
     )
 
 

@@ -182,3 +182,25 @@ def test_transitions_of_a_key_cut_by_partitions(spark):
     for a, b in zip(rows[:399], rows[1:400]):
         expected[(a[5], b[5])] = expected.get((a[5], b[5]), 0) + 1
     assert got == expected
+
+
+def test_seller_history_of_an_id_cut_by_partitions(spark):
+    from ledgerline.operators import sellers as sellers_ops
+
+    # Made-up fed seller rows: one id renamed back and forth many times, a few quiet ids.
+    t0 = dt.datetime(2024, 1, 1)
+    rows = [("f%03d" % i, t0 + dt.timedelta(hours=i), 2, 7, ["Oak", "Oak", "Pine"][i % 3]) for i in range(300)]
+    rows += [("g%03d" % i, t0 + dt.timedelta(hours=i), 2, 100 + i, "Solo") for i in range(20)]
+    df = spark.createDataFrame(rows, "file_name string, received_at timestamp_ntz, line_no long, id long, name string")
+    got = sorted(tuple(r) for r in sellers_ops.seller_history(df, partitions=5).where("id = 7").collect())
+    expected = []
+    prev = None
+    for f, t, n, i, name in rows[:300]:
+        if name != prev:
+            expected.append([7, name, t, None])
+            prev = name
+    for a, b in zip(expected, expected[1:]):
+        a[3] = b[2]
+    expected = sorted((i, name, start, end, end is None) for i, name, start, end in expected)
+    assert got == expected
+    assert sellers_ops.seller_history(df, partitions=5).where("id >= 100").count() == 20
