@@ -58,3 +58,16 @@ def ratio_half_even(num: Column, den: Column, places: int = 4) -> Column:
 
 def nonnull_flag(c: Column) -> Column:
     return F.when(c.isNotNull(), F.lit(1)).otherwise(F.lit(0))
+
+
+def ntz_to_instant(c: Column) -> Column:
+    """A zone-less UTC timestamp as an instant (TIMESTAMP), independent of the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, c)
+    return F.timestamp_micros(micros)
+
+
+def instant_to_ntz(c: Column) -> Column:
+    """An instant (TIMESTAMP) as a zone-less UTC timestamp, independent of the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch)

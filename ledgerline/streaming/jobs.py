@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import DEFAULT_AS_OF, DEFAULT_DAYS, schemas
-from ledgerline.functions.columns import line_margin, money_sum, period_start, ts_literal
+from ledgerline.functions.columns import (
+    instant_to_ntz,
+    line_margin,
+    money_sum,
+    ntz_to_instant,
+    period_start,
+    ts_literal,
+)
 from ledgerline.operators import funnel
 from ledgerline.plans import feeds
 from ledgerline.schemas import ORDER_COLUMNS, STAGES
@@ -331,13 +338,13 @@ def stream_hourly_updates(
     """
     versions = read_landing(spark, source, schemas.ORDER_VERSIONS, files_per_batch)
     hourly = (
-        versions.withColumn("_ts", F.col("updated_at").cast("timestamp"))
+        versions.withColumn("_ts", ntz_to_instant(F.col("updated_at")))
         .withWatermark("_ts", lateness)
         .groupBy(F.window("_ts", "1 hour"))
         .agg(F.count("*").alias("updates"))
         .select(
-            F.col("window.start").cast("timestamp_ntz").alias("hour_start"),
-            F.col("window.end").cast("timestamp_ntz").alias("hour_end"),
+            instant_to_ntz(F.col("window.start")).alias("hour_start"),
+            instant_to_ntz(F.col("window.end")).alias("hour_end"),
             "updates",
         )
     )
