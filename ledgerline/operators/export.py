@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF, DEFAULT_DAYS
 from ledgerline.functions.columns import line_margin, period_start, ts_literal
+from ledgerline.schemas import MONEY
 
 
 def within_days(
@@ -72,11 +73,26 @@ def join_sellers(versions: DataFrame, sellers: DataFrame) -> DataFrame:
 
 
 def join_items(versions: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per (version, matching line); a version without lines keeps one row."""
-    i = items.select(
-        F.col("order_id").alias("_item_order"), "sku", "qty", "revenue", "cost"
+    """One row per (version, matching line); a version without lines keeps one row.
+
+    Written as an inner join plus an anti join instead of a left outer join:
+    adaptive execution can split a skewed partition on either side of an
+    inner join, whereas the line side of a left outer join cannot be split.
+    Versions without lines are found against the distinct order ids of the
+    lines (a partial-aggregated distinct), so a very hot order id reaches the
+    anti join as a single row.
+    """
+    i = items.select(F.col("order_id").alias("_item_order"), "sku", "qty", "revenue", "cost")
+    matched = versions.join(i, versions["id"] == i["_item_order"], "inner").drop("_item_order")
+    with_lines = items.select(F.col("order_id").alias("_item_order")).distinct()
+    bare = versions.join(with_lines, versions["id"] == with_lines["_item_order"], "left_anti").select(
+        *versions.columns,
+        F.lit(None).cast("string").alias("sku"),
+        F.lit(None).cast("bigint").alias("qty"),
+        F.lit(None).cast(MONEY).alias("revenue"),
+        F.lit(None).cast(MONEY).alias("cost"),
     )
-    return versions.join(i, versions["id"] == i["_item_order"], "left").drop("_item_order")
+    return matched.unionByName(bare)
 
 
 def export_columns(lines: DataFrame) -> DataFrame:

@@ -142,22 +142,32 @@ def cumulative_margin(lines: DataFrame) -> DataFrame:
 def order_totals(kept: DataFrame, items: DataFrame) -> DataFrame:
     """Line count, units, revenue, cost and margin per kept order version.
 
-    The aggregate is keyed by the join key, so it reuses the join's
-    partitioning and adds no shuffle.
+    Lines are aggregated per order id first (map-side partial aggregation,
+    so a hot order id is reduced before the shuffle), then joined to the
+    kept versions one row per side.
     """
-    i = items.select(
-        F.col("order_id").alias("_item_order"), "qty", "revenue", "cost"
-    ).withColumn("_line_margin", F.col("revenue") - F.col("cost"))
+    per_order = items.groupBy(F.col("order_id").alias("_item_order")).agg(
+        F.count("*").alias("lines"),
+        F.sum("qty").alias("_qty"),
+        F.sum("revenue").alias("_revenue"),
+        F.sum("cost").alias("_cost"),
+        F.sum(F.col("revenue") - F.col("cost")).alias("_margin"),
+    )
     joined = kept.select("id", "external_id", "channel", "status").join(
-        i, F.col("id") == F.col("_item_order"), "left"
+        per_order, F.col("id") == F.col("_item_order"), "left"
+    )
+    zero = F.lit(0).cast("decimal(28,2)")
+    return joined.select(
+        F.col("id").alias("order_id"),
+        "external_id",
+        "channel",
+        "status",
+        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
+        F.coalesce("_qty", F.lit(0)).cast("bigint").alias("qty_sum"),
+        F.coalesce(F.col("_revenue").cast("decimal(28,2)"), zero).alias("revenue_sum"),
+        F.coalesce(F.col("_cost").cast("decimal(28,2)"), zero).alias("cost_sum"),
+        F.coalesce(F.col("_margin").cast("decimal(28,2)"), zero).alias("margin_sum"),
     )
-    return joined.groupBy("id", "external_id", "channel", "status").agg(
-        F.count("_item_order").alias("lines"),
-        long_sum("qty").alias("qty_sum"),
-        money_sum("revenue").alias("revenue_sum"),
-        money_sum("cost").alias("cost_sum"),
-        money_sum("_line_margin").alias("margin_sum"),
-    ).withColumnRenamed("id", "order_id")
 
 
 def top_skus_by_revenue(lines: DataFrame, k: int = 20) -> DataFrame:

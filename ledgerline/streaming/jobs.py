@@ -25,7 +25,7 @@ from ledgerline.functions.columns import (
     period_start,
     ts_literal,
 )
-from ledgerline.operators import funnel
+from ledgerline.operators import export, funnel
 from ledgerline.plans import feeds
 from ledgerline.schemas import ORDER_COLUMNS, STAGES
 from ledgerline.streaming.sinks import latest_per_key, read_log, run_available, write_batch
@@ -184,11 +184,8 @@ _BEST_SCHEMA = T.StructType(
 
 def _contribution(best: DataFrame, items: DataFrame, sellers: DataFrame, sign: int) -> DataFrame:
     """Signed summary measures of the export rows of the given best versions."""
-    s = sellers.select(F.col("id").alias("_sid"), F.col("name").alias("seller"))
-    i = items.select(F.col("order_id").alias("_oid"), "sku", "revenue", "cost")
     rows = (
-        best.join(s, best["seller_id"] == s["_sid"], "left")
-        .join(i, best["id"] == i["_oid"], "left")
+        export.join_items(export.join_sellers(best, sellers), items)
         .where(F.col("channel").isNotNull() & F.col("seller").isNotNull())
         .withColumn("margin", line_margin())
     )
