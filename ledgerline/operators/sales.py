@@ -466,3 +466,46 @@ SELECT COALESCE(cur.channel, prev.channel) AS channel,
        COALESCE(cur.margin, 0) - COALESCE(prev.m, 0) AS change
 FROM cur FULL OUTER JOIN prev ON prev.channel = cur.channel
 """
+
+
+def seller_scorecard(lines: DataFrame) -> DataFrame:
+    """Per seller name over the export: volume, margin, margin rate and problem-line shares.
+
+    Lines without a seller are left out. ``margin_rate`` is margin over
+    revenue (NULL when revenue is 0); the two shares are the fractions of the
+    seller's lines (rows with a SKU) with a non-positive quantity and with a
+    negative margin.
+    """
+    with_line = F.col("sku").isNotNull()
+    g = lines.where(F.col("seller").isNotNull()).groupBy("seller").agg(
+        F.countDistinct("order_id").alias("orders"),
+        F.count_if(with_line).alias("lines"),
+        money_sum("revenue").alias("revenue_sum"),
+        money_sum("margin").alias("margin_sum"),
+        F.count_if(with_line & (F.col("qty") <= 0)).alias("_bad_qty"),
+        F.count_if(with_line & (F.col("margin") < 0)).alias("_below_cost"),
+    )
+    return g.select(
+        "seller",
+        "orders",
+        "lines",
+        "revenue_sum",
+        "margin_sum",
+        F.try_divide(F.col("margin_sum").cast("double"), F.col("revenue_sum").cast("double")).alias("margin_rate"),
+        F.try_divide(F.col("_bad_qty").cast("double"), F.col("lines").cast("double")).alias("bad_qty_share"),
+        F.try_divide(F.col("_below_cost").cast("double"), F.col("lines").cast("double")).alias("below_cost_share"),
+    )
+
+
+SELLER_SCORECARD_SQL = f"""
+SELECT seller, COUNT(DISTINCT order_id) AS orders, COUNT(sku) AS lines,
+       COALESCE(SUM(revenue), 0) AS revenue_sum, COALESCE(SUM(margin), 0) AS margin_sum,
+       CASE WHEN COALESCE(SUM(revenue), 0) = 0 THEN NULL
+            ELSE COALESCE(SUM(margin), 0)::DOUBLE / COALESCE(SUM(revenue), 0)::DOUBLE END AS margin_rate,
+       CASE WHEN COUNT(sku) = 0 THEN NULL
+            ELSE (COUNT(*) FILTER (WHERE sku IS NOT NULL AND qty <= 0))::DOUBLE / COUNT(sku) END AS bad_qty_share,
+       CASE WHEN COUNT(sku) = 0 THEN NULL
+            ELSE (COUNT(*) FILTER (WHERE sku IS NOT NULL AND margin < 0))::DOUBLE / COUNT(sku) END
+           AS below_cost_share
+FROM ({ORDER_LINES_SQL}) WHERE seller IS NOT NULL GROUP BY seller
+"""

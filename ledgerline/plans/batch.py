@@ -365,3 +365,8 @@ def seller_name_collisions(spark, data_dir):
 def seller_identity_groups(spark, data_dir):
     """Seller ids grouped transitively by shared normalised names."""
     return sellers_ops.seller_identity_groups(tables.sellers(spark, data_dir))
+
+
+def seller_scorecard(spark, data_dir, days=DEFAULT_DAYS, as_of=DEFAULT_AS_OF):
+    """Per seller: orders, lines, revenue, margin, margin rate and problem-line shares."""
+    return sales.seller_scorecard(order_lines(spark, data_dir, days, as_of))

@@ -182,3 +182,8 @@ def seller_history(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _merged_root(spark, data_dir, "seller_history")
     storage.publish(history, root)
     return storage.read_latest(spark, root)
+
+
+def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: kind, arrival, re-send flag, lines, loaded rows and rejections."""
+    return feedparse.file_summary(tables.feed_lines(spark, data_dir))

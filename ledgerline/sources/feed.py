@@ -217,3 +217,35 @@ def quarantine(feed: DataFrame) -> DataFrame:
         rej = rejected_lines(parse_feed(feed, kind))
         out = rej if out is None else out.unionByName(rej)
     return out
+
+
+def file_summary(feed: DataFrame) -> DataFrame:
+    """Per landed file: kind, arrival, re-send flag, data lines, loaded rows and rejections by reason.
+
+    ``data_lines`` counts non-empty lines after the header; ``loaded`` the
+    lines that pass validation; ``rejected_field_count`` lines that cannot be
+    split or do not fit the header; ``rejected_null`` lines missing a
+    required value. Files of unknown kinds count their lines only.
+    """
+    parsed = None
+    for kind in KINDS:
+        p = parse_feed(feed, kind).select("file_name", "reason").withColumn("kind", F.lit(kind))
+        parsed = p if parsed is None else parsed.unionByName(p)
+    per_file = parsed.groupBy("file_name", "kind").agg(
+        F.count("*").alias("data_lines"),
+        F.count_if(F.col("reason").isNull()).alias("loaded"),
+        F.count_if(F.col("reason") == "field_count").alias("rejected_field_count"),
+        F.count_if(F.col("reason").startswith("null:")).alias("rejected_null"),
+    )
+    files = feed.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
+    return (
+        files.join(per_file, "file_name", "left")
+        .select(
+            "file_name",
+            "kind",
+            "received_at",
+            F.col("file_name").rlike(r"_resend\.csv$").alias("resend"),
+            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+              for c in ("data_lines", "loaded", "rejected_field_count", "rejected_null")],
+        )
+    )

@@ -116,3 +116,19 @@ def test_seller_history(spark, data_dir):
             expected.append((sid, name, start, end, end is None))
     got = feeds.seller_history(spark, data_dir)
     assert normalize(map(tuple, got.collect())) == normalize(expected)
+
+
+def test_file_summary(spark, data_dir):
+    rows = pq.read_table(f"{data_dir}/feed_lines.parquet").to_pylist()
+    rec = {r["file_name"]: r["received_at"] for r in rows}
+    expected = {f: [f, None, rec[f], f.endswith("_resend.csv"), 0, 0, 0, 0] for f in rec}
+    for kind in feedparse.KINDS:
+        for f, n, _, reason in python_parse(f"{data_dir}/feed_lines.parquet", kind):
+            e = expected[f]
+            e[1] = kind
+            e[4] += 1
+            e[5] += reason is None
+            e[6] += reason == "field_count"
+            e[7] += reason is not None and reason.startswith("null:")
+    got = feeds.feed_file_summary(spark, data_dir)
+    assert normalize(map(tuple, got.collect())) == normalize([tuple(v) for v in expected.values()])
