@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +29,7 @@ from ledgerline.functions.columns import (
 from ledgerline.operators import export, funnel
 from ledgerline.plans import feeds
 from ledgerline.schemas import ORDER_COLUMNS, STAGES
+from ledgerline.sources import storage
 from ledgerline.streaming.sinks import latest_per_key, read_log, run_available, write_batch
 
 
@@ -103,27 +105,23 @@ def feed_stream_ingest(
 
 # --- stage counts -----------------------------------------------------------------
 
-_FLAG_SCHEMA = T.StructType(
-    [T.StructField("external_id", T.StringType())] + [T.StructField(s, T.IntegerType()) for s in schemas.STATUSES]
+_STAGE_COUNT_SCHEMA = T.StructType(
+    [T.StructField("stage", T.StringType()), T.StructField("orders", T.LongType())]
 )
-_COUNT_SCHEMA = T.StructType([T.StructField(s, T.LongType()) for s in STAGES])
 
 
-def _stage_delta(new_flags: DataFrame, old_flags: DataFrame) -> DataFrame:
-    """Change of the five stage counts when orders' flags move from old to new."""
-    new_b = funnel.stage_backfill(new_flags)
-    old_b = funnel.stage_backfill(old_flags)
-    n = new_b.select("external_id", *[F.col(s).alias(f"n_{s}") for s in STAGES])
-    o = old_b.select("external_id", *[F.col(s).alias(f"o_{s}") for s in STAGES])
-    j = n.join(o, "external_id", "left")
-    return j.agg(
-        *[
-            F.coalesce(F.sum(F.col(f"n_{s}") - F.coalesce(F.col(f"o_{s}"), F.lit(0))), F.lit(0))
-            .cast("bigint")
-            .alias(s)
-            for s in STAGES
-        ]
-    )
+def reached_stages(status: F.Column) -> F.Column:
+    """Funnel stages a version with this status proves, after the delivered back-fill.
+
+    Every version with a status proves 'created'; a delivered version proves
+    every stage; any other status proves only itself. An order is at a stage
+    when any of its versions proves it, so each stage count is a distinct
+    count of orders over (order, stage) pairs.
+    """
+    delivered = status == "delivered"
+    proofs = [F.when(status.isNotNull(), F.lit("created"))]
+    proofs += [F.when((status == s) | delivered, F.lit(s)) for s in STAGES[1:]]
+    return F.filter(F.array(*proofs), lambda x: x.isNotNull())
 
 
 def stream_stage_counts(
@@ -131,34 +129,32 @@ def stream_stage_counts(
 ) -> DataFrame:
     """Running funnel stage counts over distinct business orders; return the current row.
 
-    The state store keeps each order's status flags (max over its versions).
-    Each batch adds to the previous counts the change of its orders' back-
-    filled flags, read from the flag log of earlier batches; a replayed batch
-    reads the same earlier batches and so writes the same row.
+    Built from two built-in stateful steps: streaming deduplication of
+    (order, stage) pairs, then a count per stage. State holds one entry per
+    order and stage reached, so each batch costs what it adds, and a late
+    version raises only the counts it proves. Each batch writes the stages
+    whose counts changed.
     """
     stream = read_landing(spark, source, schemas.ORDER_VERSIONS, files_per_batch)
-    flags = funnel.status_matrix(stream)
-    flag_log = f"{target}/flags"
-    count_log = f"{target}/counts"
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*_FLAG_SCHEMA.fieldNames())
-        before = read_log(spark, flag_log, _FLAG_SCHEMA, before=batch_id)
-        old = latest_per_key(before.join(changed.select("external_id"), "external_id", "left_semi"), ["external_id"])
-        delta = _stage_delta(changed, old)
-        prev = latest_per_key(
-            read_log(spark, count_log, _COUNT_SCHEMA, before=batch_id).withColumn("_k", F.lit(1)), ["_k"]
-        ).drop("_k")
-        combined = delta.unionByName(prev).agg(*[F.sum(s).cast("bigint").alias(s) for s in STAGES])
-        write_batch(changed, flag_log, batch_id)
-        write_batch(combined, count_log, batch_id)
-
-    writer = flags.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(update)
+    pairs = stream.select("external_id", F.explode(reached_stages(F.col("status"))).alias("stage"))
+    counts = (
+        pairs.dropDuplicates(["external_id", "stage"])
+        .groupBy("stage")
+        .agg(F.count("*").cast("bigint").alias("orders"))
+    )
+    writer = (
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch_id: write_batch(df, target, batch_id))
+    )
     run_available(writer)
-    counts = read_log(spark, count_log, _COUNT_SCHEMA)
-    final = latest_per_key(counts.withColumn("_k", F.lit(1)), ["_k"]).drop("_k")
-    zeros = spark.range(1).select(*[F.lit(0).cast("bigint").alias(s) for s in STAGES])
-    return final.unionByName(zeros).agg(*[F.max(s).alias(s) for s in STAGES])
+    current = latest_per_key(read_log(spark, target, _STAGE_COUNT_SCHEMA), ["stage"])
+    return current.agg(
+        *[
+            F.coalesce(F.max(F.when(F.col("stage") == s, F.col("orders"))), F.lit(0)).cast("bigint").alias(s)
+            for s in STAGES
+        ]
+    )
 
 
 # --- sales summary --------------------------------------------------------------
@@ -176,10 +172,77 @@ _SUMMARY_SCHEMA = T.StructType(
         T.StructField("orders_count", T.LongType()),
     ]
 )
-_BEST_SCHEMA = T.StructType(
-    [T.StructField("external_id", T.StringType()), T.StructField("id", T.LongType()),
-     T.StructField("channel", T.StringType()), T.StructField("seller_id", T.LongType())]
+_BEST_STATE = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("seller_id", T.LongType()),
+        T.StructField("delivered", T.BooleanType()),
+        T.StructField("at_us", T.LongType()),
+    ]
 )
+_BEST_CHANGE = T.StructType(
+    [
+        T.StructField("external_id", T.StringType()),
+        T.StructField("old_id", T.LongType()),
+        T.StructField("old_channel", T.StringType()),
+        T.StructField("old_seller_id", T.LongType()),
+        T.StructField("new_id", T.LongType()),
+        T.StructField("new_channel", T.StringType()),
+        T.StructField("new_seller_id", T.LongType()),
+    ]
+)
+
+
+def _rank(delivered, at_us, version_id):
+    """Sort key of a version: delivered first, then latest time, then lowest id."""
+    return (bool(delivered), int(at_us), -int(version_id))
+
+
+def _track_best(key, chunks, state):
+    """Group-state function: keep the best version of one order; emit (old, new) when it changes.
+
+    The order's new rows arrive in chunks and are folded into a running
+    best, so memory stays bounded however many rows one order has.
+    """
+    import pandas as pd
+
+    def plain_int(v):
+        return None if pd.isna(v) else int(v)
+
+    def plain_str(v):
+        return None if pd.isna(v) else str(v)
+
+    old = tuple(state.get) if state.exists else None
+    best = old
+    for pdf in chunks:
+        # Columns holding NULLs arrive as floats or objects; store plain Python values.
+        for row in pdf.itertuples(index=False):
+            cand = (
+                int(row.id),
+                plain_str(row.channel),
+                plain_int(row.seller_id),
+                bool(row.delivered),
+                int(row.at_us),
+            )
+            if best is None or _rank(cand[3], cand[4], cand[0]) > _rank(best[3], best[4], best[0]):
+                best = cand
+    if best is None or (old is not None and best[0] == old[0]):
+        return
+    state.update(tuple(best))
+    yield pd.DataFrame(
+        [
+            {
+                "external_id": key[0],
+                "old_id": None if old is None else old[0],
+                "old_channel": None if old is None else old[1],
+                "old_seller_id": None if old is None else old[2],
+                "new_id": best[0],
+                "new_channel": best[1],
+                "new_seller_id": best[2],
+            }
+        ]
+    )
 
 
 def _contribution(best: DataFrame, items: DataFrame, sellers: DataFrame, sign: int) -> DataFrame:
@@ -199,6 +262,16 @@ def _contribution(best: DataFrame, items: DataFrame, sellers: DataFrame, sign: i
     return g.select(*_SUMMARY_KEYS, *[(F.col(m) * F.lit(sign)).alias(m) for m in _MEASURES])
 
 
+def _latest_batch_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
+    done = []
+    for name in storage.child_names(spark, path):
+        if name.startswith("batch_id="):
+            n = int(name.split("=", 1)[1])
+            if n < batch_id:
+                done.append(n)
+    return max(done) if done else None
+
+
 def stream_sales_summary(
     spark: SparkSession,
     source: str,
@@ -212,45 +285,74 @@ def stream_sales_summary(
 ) -> DataFrame:
     """Sales summary kept current as versions stream in; return the current summary.
 
-    The state store keeps the best in-period version of each order. When a
-    batch changes an order's best version, the old version's lines are
-    retracted and the new one's added: every summary measure is additive per
-    best version (each contributes one distinct order id to its group).
+    The state store keeps the best in-period version of each order
+    (``applyInPandasWithState``), which emits a change only when a new
+    version beats the kept one. Each batch adds the new versions' lines and
+    retracts the superseded ones': every measure is additive per best
+    version (each contributes one distinct order id to its group). A batch
+    reads only the previous batch's summary, so its cost follows its changes
+    and the number of groups, not the history.
     """
     cutoff = ts_literal(period_start(as_of, days))
-    stream = read_landing(spark, source, schemas.ORDER_VERSIONS, files_per_batch).where(F.col("date") >= cutoff)
-    best = best_versions(stream).select(*_BEST_SCHEMA.fieldNames())
-    best_log = f"{target}/best"
-    summary_log = f"{target}/summary"
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        before = read_log(spark, best_log, _BEST_SCHEMA, before=batch_id)
-        old = latest_per_key(before.join(batch.select("external_id"), "external_id", "left_semi"), ["external_id"])
-        moved = batch.join(old.select("external_id", F.col("id").alias("_old_id")), "external_id", "left").where(
-            F.col("_old_id").isNull() | (F.col("_old_id") != F.col("id"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    stream = (
+        read_landing(spark, source, schemas.ORDER_VERSIONS, files_per_batch)
+        .where(F.col("date") >= cutoff)
+        .select(
+            "external_id",
+            "id",
+            "channel",
+            "seller_id",
+            F.col("delivered_at").isNotNull().alias("delivered"),
+            F.timestamp_diff("MICROSECOND", epoch, F.coalesce("delivered_at", "updated_at")).alias("at_us"),
+        )
+    )
+    changes = stream.groupBy("external_id").applyInPandasWithState(
+        _track_best, _BEST_CHANGE, _BEST_STATE, "append", "NoTimeout"
+    )
+
+    def update(changes_df: DataFrame, batch_id: int) -> None:
+        # The batch feeds several branches; materialise it once so the stateful
+        # step runs once per batch instead of once per branch.
+        batch = changes_df.persist(StorageLevel.MEMORY_AND_DISK)
+        batch.count()
+        try:
+            _apply_changes(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _apply_changes(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select(
+            "external_id",
+            F.col("new_id").alias("id"),
+            F.col("new_channel").alias("channel"),
+            F.col("new_seller_id").alias("seller_id"),
         )
-        retired = old.join(moved.select("external_id"), "external_id", "left_semi")
-        delta = _contribution(moved.drop("_old_id"), items, sellers, 1).unionByName(
-            _contribution(retired, items, sellers, -1)
+        old = batch.where(F.col("old_id").isNotNull()).select(
+            "external_id",
+            F.col("old_id").alias("id"),
+            F.col("old_channel").alias("channel"),
+            F.col("old_seller_id").alias("seller_id"),
         )
-        prev = read_log(spark, summary_log, _SUMMARY_SCHEMA, before=batch_id)
-        last = prev.agg(F.max("batch_id").alias("_b"))
-        prev = prev.join(last, prev["batch_id"] == last["_b"]).drop("_b", "batch_id")
+        delta = _contribution(new, items, sellers, 1).unionByName(_contribution(old, items, sellers, -1))
+        previous = _latest_batch_before(spark, target, batch_id)
+        if previous is not None:
+            prev = spark.read.schema(_SUMMARY_SCHEMA).parquet(f"{target}/batch_id={previous}")
+            delta = delta.unionByName(prev)
         summary = (
-            delta.unionByName(prev)
-            .groupBy(*_SUMMARY_KEYS)
+            delta.groupBy(*_SUMMARY_KEYS)
             .agg(*[F.sum(m).alias(m) for m in _MEASURES])
             .where(F.col("orders_count") > 0)
         )
-        write_batch(batch.select(*_BEST_SCHEMA.fieldNames()), best_log, batch_id)
         typed = summary.select(*[F.col(f.name).cast(f.dataType) for f in _SUMMARY_SCHEMA.fields])
-        write_batch(typed, summary_log, batch_id)
+        write_batch(typed, target, batch_id)
 
-    writer = best.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(update)
+    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(update)
     run_available(writer)
-    log = read_log(spark, summary_log, _SUMMARY_SCHEMA)
-    last = log.agg(F.max("batch_id").alias("_b"))
-    return log.join(last, log["batch_id"] == last["_b"]).select(*_SUMMARY_SCHEMA.fieldNames())
+    latest = _latest_batch_before(spark, target, 1 << 62)
+    if latest is None:
+        return spark.createDataFrame([], _SUMMARY_SCHEMA)
+    return spark.read.schema(_SUMMARY_SCHEMA).parquet(f"{target}/batch_id={latest}")
 
 
 # --- item checks ----------------------------------------------------------------
