@@ -84,12 +84,19 @@ def _write_partitions(df: DataFrame, path: str) -> None:
     )
 
 
-def load_feed(feed: DataFrame, kind: str, target: str, quarantine_path: str) -> int:
-    """Load every landed file of ``kind`` not yet in ``target``; return how many files were new."""
+def load_feed(feed: DataFrame, kind: str, target: str, quarantine_path: str, skip_loaded: bool = True) -> int:
+    """Load every landed file of ``kind`` not yet in ``target``; return how many files were new.
+
+    ``skip_loaded`` filters out files already in the target before parsing.
+    A streaming caller turns it off: its file source already hands each
+    landed file over once, and a replayed batch overwrites its own files.
+    """
     spark = feed.sparkSession
     prefix = feedparse.KINDS[kind]["prefix"]
-    done = read_loaded(spark, target, kind).select("file_name").distinct()
-    pending = feed.where(F.col("file_name").startswith(prefix)).join(done, "file_name", "left_anti")
+    pending = feed.where(F.col("file_name").startswith(prefix))
+    if skip_loaded:
+        done = read_loaded(spark, target, kind).select("file_name").distinct()
+        pending = pending.join(done, "file_name", "left_anti")
     parsed = feedparse.parse_feed(pending, kind).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         new_files = parsed.select("file_name").distinct().count()

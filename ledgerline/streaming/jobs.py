@@ -90,14 +90,15 @@ def feed_stream_ingest(
 ) -> DataFrame:
     """Load landed orders CSV files continuously, each file exactly once; return the loaded rows.
 
-    Every micro-batch holds whole landed files; it is loaded with the batch
-    loader, which skips files already in the target and replaces a file's
-    partition on replay.
+    Every micro-batch holds whole landed files; it is parsed and validated by
+    the batch loader and written into the partitions of its files, so a
+    replayed batch replaces them; the file source's checkpoint hands each
+    file over once, so no batch re-reads the target.
     """
     lines = read_landing(spark, source, schemas.FEED_LINES, files_per_batch)
     writer = (
         lines.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: feeds.load_feed(df, "orders", target, quarantine))
+        .foreachBatch(lambda df, batch_id: feeds.load_feed(df, "orders", target, quarantine, skip_loaded=False))
     )
     run_available(writer)
     return feeds.read_loaded(spark, target, "orders")
