@@ -137,13 +137,13 @@ def duplicate_external_ids_raw(versions: DataFrame) -> DataFrame:
 
 def orphan_items(items: DataFrame, versions: DataFrame) -> DataFrame:
     """Order lines whose order_id matches no stored version id (anti join)."""
-    ids = versions.select(F.col("id").alias("order_id"))
+    ids = versions.select(F.col("id").alias("order_id")).distinct()
     return items.join(ids, "order_id", "left_anti")
 
 
 def unknown_seller_orders(versions: DataFrame, sellers: DataFrame) -> DataFrame:
     """Distinct versions naming a non-NULL seller id that is not in the seller table."""
-    known = sellers.select(F.col("id").alias("seller_id"))
+    known = sellers.select(F.col("id").alias("seller_id")).distinct()
     return (
         versions.where(F.col("seller_id").isNotNull())
         .select("id", "external_id", "seller_id")

@@ -270,22 +270,25 @@ def period_comparison(current: DataFrame, previous: DataFrame) -> DataFrame:
 
 
 def margin_reconciliation(lines: DataFrame) -> DataFrame:
-    """Channel margin against the summary's margin; the gap is the seller-less lines."""
-    channel = margin_by_channel(lines).withColumnRenamed("margin", "channel_margin")
-    summary = (
-        sales_summary(lines)
-        .groupBy("channel")
-        .agg(F.sum("margin_sum").cast("decimal(28,2)").alias("summary_margin"))
-    )
+    """Channel margin against the summary's margin; the gap is the seller-less lines.
+
+    One aggregate per channel: the channel margin sums every line, the
+    summary margin only lines with a seller (the lines the sales summary
+    keeps), so the gap is exactly the seller-less lines.
+    """
     zero = F.lit(0).cast("decimal(28,2)")
-    return (
-        channel.join(summary, "channel", "left")
-        .select("channel", "channel_margin", F.coalesce("summary_margin", zero).alias("summary_margin"))
-        .withColumn(
-            "unmatched_margin",
-            (F.col("channel_margin") - F.col("summary_margin")).cast("decimal(28,2)"),
+    with_seller = F.when(F.col("seller").isNotNull(), F.col("margin"))
+    per_channel = (
+        lines.where(F.col("channel").isNotNull())
+        .groupBy("channel")
+        .agg(
+            money_sum("margin").alias("channel_margin"),
+            F.coalesce(F.sum(with_seller), zero).cast("decimal(28,2)").alias("summary_margin"),
         )
     )
+    return per_channel.withColumn(
+        "unmatched_margin", (F.col("channel_margin") - F.col("summary_margin")).cast("decimal(28,2)")
+    )
 
 
 __all__ = [
