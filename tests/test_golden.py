@@ -116,6 +116,7 @@ def test_checks_and_gate(fixture):
 
 
 def test_ratio_rounding_is_binary_half_even(spark):
+    # Made-up stage counts chosen to hit rounding ties.
     counts = spark.createDataFrame([(32, 1, 800, 17, 800)], "created long, paid long, prod_started long, shipped long, delivered long")
     got = dict((r.stage, r.ratio) for r in funnel.funnel_conversion(counts).collect())
     assert got["paid/created"] == 0.0312
@@ -128,6 +129,7 @@ def test_ratio_rounding_is_binary_half_even(spark):
 
 
 def test_empty_input_and_absent_statuses(spark):
+    # Made-up versions: none at all, then one order that was only created.
     empty = spark.createDataFrame([], schemas.ORDER_VERSIONS)
     counts = funnel.stage_counts(funnel.stage_backfill(funnel.status_matrix(empty))).first()
     assert tuple(counts) == (0, 0, 0, 0, 0)
@@ -139,6 +141,7 @@ def test_empty_input_and_absent_statuses(spark):
 
 
 def test_ranking_ties_go_to_lowest_id(spark):
+    # Made-up versions with equal delivery or update times.
     t = dt.datetime(2024, 12, 1)
     rows = [
         (5, "K", t, "site", 1, "delivered", t, t),
