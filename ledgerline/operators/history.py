@@ -142,6 +142,37 @@ def status_transitions(versions: DataFrame, partitions: int | None = None) -> Da
     )
 
 
+# Lifecycle position of each known status; cancelled may follow any status.
+LIFECYCLE = {"created": 1, "paid": 2, "prod_started": 3, "shipped": 4, "delivered": 5}
+
+
+def status_regressions(versions: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Consecutive versions of an order whose status moves back in the lifecycle.
+
+    Versions (exact repeats once) are ordered by update time, then id. A
+    pair regresses when both statuses are known lifecycle stages and the
+    later one comes earlier in the lifecycle (for example shipped, then
+    paid). The previous version comes from :func:`neighbour`, which splits a
+    hot order across partitions.
+    """
+    order = ["updated_at", "id"]
+    distinct = versions.select("external_id", "id", "updated_at", "status").distinct()
+    packed = distinct.withColumn("_prev_key", F.struct("id", "status", "updated_at"))
+    with_prev = neighbour(packed, "external_id", order, "_prev_key", "previous", partitions)
+    rank = F.create_map(*[x for k, v in LIFECYCLE.items() for x in (F.lit(k), F.lit(v))])
+    prev = F.col("_neighbour")
+    return with_prev.where(
+        prev.isNotNull() & (rank[F.col("status")] < rank[prev["status"]])
+    ).select(
+        "external_id",
+        prev["id"].alias("from_id"),
+        prev["status"].alias("from_status"),
+        F.col("id").alias("to_id"),
+        F.col("status").alias("to_status"),
+        F.col("updated_at").alias("to_updated_at"),
+    )
+
+
 # DuckDB statements of what the history jobs return.
 DEDUP_RULE_DISAGREEMENTS_SQL = """
 WITH v AS (SELECT DISTINCT * FROM order_versions),
@@ -162,6 +193,23 @@ FROM k JOIN l ON l.external_id = k.external_id AND l.rn = 1
 WHERE k.rn = 1 AND k.id <> l.id
 """
 
+STATUS_REGRESSIONS_SQL = """
+WITH v AS (SELECT DISTINCT external_id, id, updated_at, status FROM order_versions),
+p AS (
+    SELECT external_id, id, updated_at, status,
+           lag(id) OVER w AS from_id, lag(status) OVER w AS from_status
+    FROM v WINDOW w AS (PARTITION BY external_id ORDER BY updated_at NULLS FIRST, id)
+),
+r AS (
+    SELECT * FROM (VALUES ('created', 1), ('paid', 2), ('prod_started', 3), ('shipped', 4), ('delivered', 5))
+        AS t(status, pos)
+)
+SELECT p.external_id, p.from_id, p.from_status, p.id AS to_id, p.status AS to_status,
+       p.updated_at AS to_updated_at
+FROM p JOIN r a ON a.status = p.from_status JOIN r b ON b.status = p.status
+WHERE b.pos < a.pos
+"""
+
 STATUS_TRANSITIONS_SQL = """
 WITH v AS (SELECT DISTINCT external_id, id, updated_at, status FROM order_versions),
 p AS (

@@ -512,3 +512,35 @@ SELECT seller, COUNT(DISTINCT order_id) AS orders, COUNT(sku) AS lines,
            AS below_cost_share
 FROM ({ORDER_LINES_SQL}) WHERE seller IS NOT NULL GROUP BY seller
 """
+
+
+def seller_margin_trend(lines: DataFrame) -> DataFrame:
+    """Margin per seller name and calendar month, with the previous month's margin and the change.
+
+    Lines without a seller are left out. prev_margin is NULL when the seller
+    has no row in the month just before. The window runs over the monthly
+    aggregate (months x sellers rows), not over lines.
+    """
+    monthly = (
+        lines.where(F.col("seller").isNotNull())
+        .withColumn("month", F.trunc(F.to_date("date"), "month"))
+        .groupBy("seller", "month")
+        .agg(money_sum("margin").alias("margin"))
+    )
+    w = Window.partitionBy("seller").orderBy("month")
+    prev = F.when(F.lag("month").over(w) == F.add_months(F.col("month"), -1), F.lag("margin").over(w))
+    return (
+        monthly.withColumn("prev_margin", prev)
+        .withColumn("change", (F.col("margin") - F.col("prev_margin")).cast("decimal(28,2)"))
+        .select("seller", "month", "margin", "prev_margin", "change")
+    )
+
+
+SELLER_MARGIN_TREND_SQL = f"""
+WITH m AS (
+    SELECT seller, CAST(date_trunc('month', date) AS DATE) AS month, COALESCE(SUM(margin), 0) AS margin
+    FROM ({ORDER_LINES_SQL}) WHERE seller IS NOT NULL GROUP BY 1, 2
+)
+SELECT m.seller, m.month, m.margin, p.margin AS prev_margin, m.margin - p.margin AS change
+FROM m LEFT JOIN m p ON p.seller = m.seller AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
+"""

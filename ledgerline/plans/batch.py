@@ -371,3 +371,13 @@ def seller_identity_groups(spark, data_dir):
 def seller_scorecard(spark, data_dir, days=DEFAULT_DAYS, as_of=DEFAULT_AS_OF):
     """Per seller: orders, lines, revenue, margin, margin rate and problem-line shares."""
     return sales.seller_scorecard(order_lines(spark, data_dir, days, as_of))
+
+
+def seller_margin_trend(spark, data_dir, days=DEFAULT_DAYS, as_of=DEFAULT_AS_OF):
+    """Margin per seller and month with the previous month's margin."""
+    return sales.seller_margin_trend(order_lines(spark, data_dir, days, as_of))
+
+
+def status_regressions(spark, data_dir):
+    """Consecutive versions whose status moves back in the lifecycle."""
+    return history.status_regressions(tables.order_versions(spark, data_dir))
