@@ -66,14 +66,16 @@ def seller_name_collisions(sellers: DataFrame) -> DataFrame:
     )
 
 
-def seller_identity_groups(sellers: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def seller_identity_groups(sellers: DataFrame, checkpoint_every: int = 2) -> DataFrame:
     """Connected groups of seller ids linked by a shared normalised name.
 
     Label propagation over the bipartite id-name graph: every id starts with
     its own id as label; each round a name takes the smallest label of its
-    ids and each id the smallest label of its names, until no label changes.
-    Each round is two hash aggregates and two joins; lineage is cut with
-    ``checkpoint()`` every few rounds so long chains stay cheap to plan.
+    ids, each id the smallest label of its names, and then the label of its
+    label (pointer jumping, so chains shorten geometrically), until no label
+    changes. Labels are always ids of the same group, so the result is the
+    smallest id of each group. Lineage is cut with ``checkpoint()`` every few
+    rounds so long chains stay cheap to plan.
     """
     ids = sellers.where(F.col("id").isNotNull()).select("id").distinct()
     edges = (
@@ -87,9 +89,13 @@ def seller_identity_groups(sellers: DataFrame, checkpoint_every: int = 4) -> Dat
     while True:
         by_name = edges.join(labels, "id").groupBy("name_key").agg(F.min("label").alias("nl"))
         via_names = edges.join(by_name, "name_key").groupBy("id").agg(F.min("nl").alias("nl"))
-        new = (
-            labels.join(via_names, "id", "left")
-            .select("id", F.least("label", F.coalesce("nl", "label")).alias("label"))
+        stepped = labels.join(via_names, "id", "left").select(
+            "id", F.least("label", F.coalesce("nl", "label")).alias("label")
+        )
+        # Pointer jumping: take the label of the label, which halves chain lengths.
+        hop = stepped.select(F.col("id").alias("_via"), F.col("label").alias("_hop"))
+        new = stepped.join(hop, stepped["label"] == hop["_via"], "left").select(
+            "id", F.least("label", F.coalesce("_hop", "label")).alias("label")
         )
         rounds += 1
         if rounds % checkpoint_every == 0:

@@ -70,3 +70,20 @@ def test_identity_groups(spark, sellers):
             expected.append((i, min(ids), len(ids)))
     got = [tuple(r) for r in batch.seller_identity_groups(spark, path).collect()]
     assert normalize(got) == normalize(expected)
+
+
+def test_identity_groups_along_a_long_chain(spark):
+    from ledgerline import schemas
+    from ledgerline.operators import sellers as sellers_ops
+
+    # Made-up sellers: ids 1..12 linked in a chain, each id stored under two names
+    # (its own link and the next one), plus one unlinked id and one NULL name.
+    rows = []
+    for i in range(1, 13):
+        rows.append((i, f"Link {i}"))
+        rows.append((i, f"link {i + 1} "))
+    rows += [(50, "Alone"), (51, None)]
+    df = spark.createDataFrame(rows, schemas.SELLERS)
+    got = {r.id: (r.group_id, r.group_size) for r in sellers_ops.seller_identity_groups(df).collect()}
+    assert all(got[i] == (1, 12) for i in range(1, 13))
+    assert got[50] == (50, 1) and got[51] == (51, 1)
