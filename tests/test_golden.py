@@ -207,3 +207,21 @@ def test_seller_history_of_an_id_cut_by_partitions(spark):
     expected = sorted((i, name, start, end, end is None) for i, name, start, end in expected)
     assert got == expected
     assert sellers_ops.seller_history(df, partitions=5).where("id >= 100").count() == 20
+
+
+def test_reconciliation_gap_is_the_sellerless_lines(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ledgerline.plans import batch
+
+    lines = batch.order_lines(spark, sf001)
+    gap = {r.channel: r.unmatched_margin for r in batch.margin_reconciliation(spark, sf001).collect()}
+    sellerless = {
+        r.channel: r.m
+        for r in lines.where(F.col("channel").isNotNull() & F.col("seller").isNull())
+        .groupBy("channel")
+        .agg(F.sum("margin").alias("m"))
+        .collect()
+    }
+    for channel, value in gap.items():
+        assert value == (sellerless.get(channel) or Decimal("0.00"))
