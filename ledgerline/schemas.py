@@ -72,6 +72,22 @@ EXPORT_COLUMNS = [
     "status",
 ]
 
+EXPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("date", T.TimestampNTZType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("seller", T.StringType()),
+        T.StructField("external_id", T.StringType()),
+        T.StructField("sku", T.StringType()),
+        T.StructField("qty", T.LongType()),
+        T.StructField("revenue", MONEY),
+        T.StructField("cost", MONEY),
+        T.StructField("margin", MONEY),
+        T.StructField("status", T.StringType()),
+    ]
+)
+
 # The six statuses of an order version, in lifecycle order.
 STATUSES = ["created", "paid", "prod_started", "shipped", "delivered", "cancelled"]
 # The five funnel stages.

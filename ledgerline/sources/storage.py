@@ -14,7 +14,8 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v-(\d{8})(?:-([0-9a-f]+))?$")
@@ -109,9 +110,6 @@ def publish_counted(df: DataFrame, root: str, tag: str | None = None) -> tuple[s
     The row count is an observed metric of the write job itself, so no
     second job reads the data back to count it.
     """
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
     obs = Observation()
     path = publish(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, tag=tag)
     return path, int(obs.get["rows"])
