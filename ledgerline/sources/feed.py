@@ -156,7 +156,9 @@ def bind_lines(feed: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def typed_rows(bound: DataFrame, kind: str, keep: Sequence[str]) -> DataFrame:
+def typed_rows(
+    bound: DataFrame, kind: str, keep: Sequence[str], null_values: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
     """Typed value of each column of a kind, bound to the header by name.
 
     The raw text of every column is projected first, so each typed value
@@ -167,22 +169,22 @@ def typed_rows(bound: DataFrame, kind: str, keep: Sequence[str]) -> DataFrame:
     for name, _ in columns:
         pos = F.array_position(F.col("header"), F.lit(name))
         value = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
-        raw.append(null_tokens(value).alias(f"_raw_{name}"))
+        raw.append(null_tokens(value, null_values).alias(f"_raw_{name}"))
     staged = bound.select(*keep, *raw)
     typed = [_PARSERS[t](F.col(f"_raw_{n}")).alias(n) for n, t in columns]
     return staged.select(*keep, *typed)
 
 
-def parse_feed(feed: DataFrame, kind: str) -> DataFrame:
+def parse_feed(feed: DataFrame, kind: str, null_values: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Every non-empty data line of one kind, parsed, with a rejection reason.
 
     ``reason`` is NULL for a valid row, 'field_count' for a line that cannot
     be split or does not fit its header, else 'null:' and the required
-    columns that are NULL.
+    columns that are NULL. ``null_values`` are the field texts read as NULL.
     """
     bound = bind_lines(feed, kind)
     keep = ["file_name", "received_at", "line_no", "line", "fields"]
-    typed = typed_rows(bound, kind, keep)
+    typed = typed_rows(bound, kind, keep, null_values)
     missing = F.concat_ws(
         ",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in KINDS[kind]["required"]]
     )
@@ -193,10 +195,10 @@ def parse_feed(feed: DataFrame, kind: str) -> DataFrame:
     return typed.withColumn("reason", reason)
 
 
-def csv_scan(feed: DataFrame, kind: str = "orders") -> DataFrame:
+def csv_scan(feed: DataFrame, kind: str = "orders", null_values: Sequence[str] = NULL_TOKENS) -> DataFrame:
     """Typed rows of every splittable data line of one kind, columns bound by header name."""
     names = [n for n, _ in KINDS[kind]["columns"]]
-    return parse_feed(feed, kind).where(F.col("fields").isNotNull()).select("file_name", "line_no", *names)
+    return parse_feed(feed, kind, null_values).where(F.col("fields").isNotNull()).select("file_name", "line_no", *names)
 
 
 def valid_rows(parsed: DataFrame, kind: str) -> DataFrame:

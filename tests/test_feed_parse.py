@@ -145,3 +145,18 @@ def test_typed_values(spark):
     assert ts[9] == dt.datetime(2024, 3, 1, 10, 0, 0)
     assert ts[10] is None
     assert [r["m"] for r in rows][11:] == [Decimal("12.50"), Decimal("-3.25")]
+
+
+def test_null_values_are_a_parameter(spark):
+    # Made-up feed: one orders file whose missing values are written as '-'.
+    import datetime as dt2
+
+    rows = [
+        ("landing/orders/batch_1.csv", dt2.datetime(2024, 1, 1), 1, "id,external_id,date,channel,status,updated_at"),
+        ("landing/orders/batch_1.csv", dt2.datetime(2024, 1, 1), 2, "1,ORD-1,2024-01-01T00:00:00,web,-,2024-01-01T01:00:00"),
+    ]
+    df = spark.createDataFrame(rows, "file_name string, received_at timestamp_ntz, line_no long, line string")
+    default = feedparse.parse_feed(df, "orders").first()
+    assert default.status == "-" and default.reason is None
+    custom = feedparse.parse_feed(df, "orders", null_values=["", "-"]).first()
+    assert custom.status is None and custom.reason == "null:status"
