@@ -29,11 +29,60 @@ def dedup_rule_disagreements(versions: DataFrame) -> DataFrame:
     )
 
 
+# Keys with fewer rows than this are never treated as hot.
+MIN_HOT_ROWS = 100_000
+
+
+def split_hot(
+    df: DataFrame, key: str, partitions: int, min_rows: int = MIN_HOT_ROWS
+) -> tuple[DataFrame, DataFrame | None]:
+    """Split rows into (rows of ordinary keys, rows of hot keys or None when no key is hot).
+
+    A key is hot when it holds more rows than an average partition's share
+    (and at least ``min_rows``), so there are at most ``partitions`` hot
+    keys and their set is broadcast with a proven size bound. Key counts are
+    a partial-aggregated hash aggregate; the total is a scalar subquery.
+    Whether any key is hot is one small aggregate returned to the driver.
+    """
+    total = df.select(F.count("*")).scalar()
+    limit = F.greatest(F.lit(min_rows), total / F.lit(partitions))
+    hot = df.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).select(key)
+    if hot.limit(1).count() == 0:
+        return df, None
+    return df.join(F.broadcast(hot), key, "left_anti"), df.join(F.broadcast(hot), key, "left_semi")
+
+
 def consecutive_pairs(
-    df: DataFrame, key: str, order: list[str], value: str, partitions: int | None = None
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    value: str,
+    partitions: int | None = None,
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """(value, next value) of consecutive rows of each key under ``order``, hot keys split.
 
+    Ordinary keys pair their rows with a window per key; the rows of hot
+    keys (see :func:`split_hot`) go through :func:`_ranged_pairs`, which
+    spreads one key over several partitions.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordinary, hot = split_hot(df, key, n, min_hot_rows)
+    w = Window.partitionBy(key).orderBy(*order)
+    plain = ordinary.select(
+        F.col(value).alias("from_value"),
+        F.lead(value).over(w).alias("to_value"),
+        F.lead(F.lit(1)).over(w).alias("_has_next"),
+    ).where(F.col("_has_next").isNotNull())
+    plain = plain.drop("_has_next")
+    return plain if hot is None else plain.unionByName(_ranged_pairs(hot, key, order, value, n))
+
+
+def _ranged_pairs(
+    df: DataFrame, key: str, order: list[str], value: str, partitions: int | None = None
+) -> DataFrame:
+    """Consecutive pairs with every key spread over range partitions and stitched at the edges.
+
     Rows are range-partitioned on (key, order), so a key with a large share
     of the rows spreads over several partitions. Pairs inside a partition
     come from a window over (key, partition); a key cut by partition edges
@@ -83,10 +132,35 @@ def neighbour(
     value: str,
     direction: str = "previous",
     partitions: int | None = None,
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """``df`` with ``_neighbour``: ``value`` of the previous or next row of the same key.
 
-    Like :func:`consecutive_pairs`, rows are range-partitioned on (key,
+    Ordinary keys use a window per key; hot keys (see :func:`split_hot`) go
+    through :func:`_ranged_neighbour`, which spreads one key over several
+    partitions.
+    """
+    if direction not in ("previous", "next"):
+        raise ValueError("direction is 'previous' or 'next'")
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordinary, hot = split_hot(df, key, n, min_hot_rows)
+    w = Window.partitionBy(key).orderBy(*order)
+    step = F.lag(value).over(w) if direction == "previous" else F.lead(value).over(w)
+    plain = ordinary.withColumn("_neighbour", step)
+    return plain if hot is None else plain.unionByName(_ranged_neighbour(hot, key, order, value, direction, n))
+
+
+def _ranged_neighbour(
+    df: DataFrame,
+    key: str,
+    order: list[str],
+    value: str,
+    direction: str = "previous",
+    partitions: int | None = None,
+) -> DataFrame:
+    """:func:`neighbour` with every key spread over range partitions and stitched at the edges.
+
+    Like :func:`_ranged_pairs`, rows are range-partitioned on (key,
     order) so a hot key spreads over several partitions; a window over (key,
     partition) gives the neighbour inside a partition, and the first (or
     last) row of a key's slice takes it from the adjacent slice. The edge
@@ -129,13 +203,15 @@ def neighbour(
     ).drop("_pid", "_edge", "_fill")
 
 
-def status_transitions(versions: DataFrame, partitions: int | None = None) -> DataFrame:
+def status_transitions(
+    versions: DataFrame, partitions: int | None = None, min_hot_rows: int = MIN_HOT_ROWS
+) -> DataFrame:
     """Counts of (status, next status) between consecutive versions of an order.
 
     Versions are ordered by update time, then id; exact repeats count once.
     """
     distinct = versions.select("external_id", "id", "updated_at", "status").distinct()
-    pairs = consecutive_pairs(distinct, "external_id", ["updated_at", "id"], "status", partitions)
+    pairs = consecutive_pairs(distinct, "external_id", ["updated_at", "id"], "status", partitions, min_hot_rows)
     return (
         pairs.groupBy(F.col("from_value").alias("from_status"), F.col("to_value").alias("to_status"))
         .agg(F.count("*").alias("transitions"))
@@ -146,7 +222,9 @@ def status_transitions(versions: DataFrame, partitions: int | None = None) -> Da
 LIFECYCLE = {"created": 1, "paid": 2, "prod_started": 3, "shipped": 4, "delivered": 5}
 
 
-def status_regressions(versions: DataFrame, partitions: int | None = None) -> DataFrame:
+def status_regressions(
+    versions: DataFrame, partitions: int | None = None, min_hot_rows: int = MIN_HOT_ROWS
+) -> DataFrame:
     """Consecutive versions of an order whose status moves back in the lifecycle.
 
     Versions (exact repeats once) are ordered by update time, then id. A
@@ -158,7 +236,7 @@ def status_regressions(versions: DataFrame, partitions: int | None = None) -> Da
     order = ["updated_at", "id"]
     distinct = versions.select("external_id", "id", "updated_at", "status").distinct()
     packed = distinct.withColumn("_prev_key", F.struct("id", "status", "updated_at"))
-    with_prev = neighbour(packed, "external_id", order, "_prev_key", "previous", partitions)
+    with_prev = neighbour(packed, "external_id", order, "_prev_key", "previous", partitions, min_hot_rows)
     rank = F.create_map(*[x for k, v in LIFECYCLE.items() for x in (F.lit(k), F.lit(v))])
     prev = F.col("_neighbour")
     return with_prev.where(
