@@ -308,6 +308,29 @@ def enforce_contract(contract: DataFrame) -> None:
         raise ValueError(f"schema contract violated by {n} rows or keys")
 
 
+# Statuses after which an order is still expected to move on.
+OPEN_STATUSES = ["created", "paid", "prod_started", "shipped"]
+
+
+def stalled_orders(kept: DataFrame, as_of: datetime | str = DEFAULT_AS_OF, stale_days: int = 14) -> DataFrame:
+    """Kept versions still open (created, paid, in production or shipped) with no update for a while.
+
+    A version is stalled when its status is one of :data:`OPEN_STATUSES`
+    exactly and its updated_at lies ``stale_days`` x 24 hours or more before
+    ``as_of``. days_since_update is the gap in days (fractional).
+    """
+    t = ts_literal(as_of)
+    gap_days = F.timestamp_diff("SECOND", F.col("updated_at"), t) / F.lit(86400.0)
+    return (
+        kept.where(F.col("status").isin(OPEN_STATUSES))
+        .withColumn("days_since_update", gap_days)
+        .where(F.col("days_since_update") >= F.lit(float(stale_days)))
+        .select(
+            F.col("id").alias("order_id"), "external_id", "channel", "status", "updated_at", "days_since_update"
+        )
+    )
+
+
 # DuckDB statements of what the check and profile jobs return (as_of 2025-01-01, days 90).
 QTY_LE_0_SQL = f"""
 SELECT order_id, external_id, sku, qty, status FROM ({ORDER_LINES_SQL}) WHERE qty <= 0
@@ -442,3 +465,11 @@ ORDERS_WITHOUT_ITEMS_SQL = f"""
 SELECT id AS order_id, external_id, status FROM ({DEDUP_ORDERS_SQL}) d
 WHERE NOT EXISTS (SELECT 1 FROM order_items i WHERE i.order_id = d.id)
 """
+
+STALLED_ORDERS_SQL = f"""
+SELECT id AS order_id, external_id, channel, status, updated_at,
+       epoch(TIMESTAMP '2025-01-01 00:00:00' - updated_at) / 86400.0 AS days_since_update
+FROM ({DEDUP_ORDERS_SQL})
+WHERE status IN ('created', 'paid', 'prod_started', 'shipped')
+  AND epoch(TIMESTAMP '2025-01-01 00:00:00' - updated_at) / 86400.0 >= 14
+"""

@@ -381,3 +381,8 @@ def seller_margin_trend(spark, data_dir, days=DEFAULT_DAYS, as_of=DEFAULT_AS_OF)
 def status_regressions(spark, data_dir):
     """Consecutive versions whose status moves back in the lifecycle."""
     return history.status_regressions(tables.order_versions(spark, data_dir))
+
+
+def stalled_orders(spark, data_dir, stale_days=14, days=DEFAULT_DAYS, as_of=DEFAULT_AS_OF):
+    """Kept versions still open with no update for ``stale_days`` days before as_of."""
+    return quality.stalled_orders(kept_versions(spark, data_dir, days, as_of), as_of, stale_days)
