@@ -90,34 +90,34 @@ def quality_gate(checks: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def gate_from_lines(lines: DataFrame) -> DataFrame:
-    """The gate table straight from the export, in two passes instead of four.
+    """The gate table straight from the export in one pass.
 
-    The three row checks are counted in one aggregate; the duplicate check
-    needs its own grouping by key. Counts equal those of :func:`quality_gate`.
+    One hash aggregate per business key gives the key's row count (for the
+    duplicate check) and its rows failing each row check; a global aggregate
+    then adds them up. Counts equal those of :func:`quality_gate`.
     """
     missing = F.col("seller").isNull() | F.col("channel").isNull() | (F.col("channel") == "")
-    row_checks = lines.agg(
-        F.count_if(F.col("qty") <= 0).alias("qty_le_0"),
-        F.count_if(F.col("margin") < 0).alias("margin_lt_0"),
-        F.count_if(missing).alias("missing_refs"),
-    ).select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("check"), F.col(c).cast("bigint").alias("issues"))
-                    for c in ("qty_le_0", "margin_lt_0", "missing_refs")
-                ]
-            )
-        )
+    per_key = lines.groupBy("external_id").agg(
+        F.count("*").alias("_rows"),
+        F.count_if(F.col("qty") <= 0).alias("_qty"),
+        F.count_if(F.col("margin") < 0).alias("_margin"),
+        F.count_if(missing).alias("_missing"),
     )
-    dup = duplicate_external_ids(lines).agg(F.count("*").cast("bigint").alias("issues")).select(
-        F.lit("duplicate_external_ids").alias("check"), "issues"
+    totals = per_key.agg(
+        F.coalesce(F.sum("_qty"), F.lit(0)).cast("bigint").alias("qty_le_0"),
+        F.coalesce(F.sum("_margin"), F.lit(0)).cast("bigint").alias("margin_lt_0"),
+        F.coalesce(F.sum("_missing"), F.lit(0)).cast("bigint").alias("missing_refs"),
+        F.count_if(F.col("_rows") > 1).cast("bigint").alias("duplicate_external_ids"),
     )
-    per_check = row_checks.unionByName(dup)
-    total = per_check.agg(F.sum("issues").cast("bigint").alias("issues")).select(
-        F.lit("total_issues").alias("check"), "issues"
+    checks = [*CHECKS, "total_issues"]
+    total = sum((F.col(c) for c in CHECKS), F.lit(0).cast("bigint"))
+    rows = F.array(
+        *[
+            F.struct(F.lit(c).alias("check"), (F.col(c) if c in CHECKS else total).alias("issues"))
+            for c in checks
+        ]
     )
-    return per_check.unionByName(total).withColumn("passed", F.col("issues") == 0)
+    return totals.select(F.inline(rows)).withColumn("passed", F.col("issues") == 0)
 
 
 def enforce_gate(total_issues: int) -> None:
