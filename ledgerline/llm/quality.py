@@ -100,11 +100,11 @@ def fit(sample: pa.Table, rounds: int = 4, each: int = 200, steps: int = 60) ->
     aside = known & (np.cumsum(known) % 5 == 0)
     if len(set(label[aside])) < 2 or len(set(label[known & ~aside])) < 2:
         return QualityModel(np.zeros(TRIGRAMS), np.zeros(12 + 2 * NAMES), np.array([0, 0, 30.0]))
-    grams, ends = content(texts)
-    row = np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0))
-    cell, times = np.unique(row * TRIGRAMS + grams, return_counts=True)
-    row, grams = cell // TRIGRAMS, cell % TRIGRAMS
-    part = times / np.maximum(np.diff(ends, prepend=0), 1)[row]
+    # Text by text, so that memory follows the distinct trigrams.
+    bags = [np.unique(content(texts[k : k + 1])[0], return_counts=True) for k in range(len(texts))]
+    row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(g) for g, _ in bags])
+    grams = np.concatenate([g.astype(np.int32) for g, _ in bags])
+    part = np.concatenate([(n / max(1, n.sum())).astype(np.float32) for _, n in bags])
     pages = metadata(texts, lang, source)
     mean, spread = pages.mean(axis=0), np.where(pages.std(axis=0) > 0, pages.std(axis=0), 1)
     mean[0] = 0  # the constant column stays
@@ -143,7 +143,7 @@ def fit(sample: pa.Table, rounds: int = 4, each: int = 200, steps: int = 60) ->
     return QualityModel(*weights, combine)
 
 
-def train(docs: DataFrame, labels: DataFrame, each: int = 1500, unlabelled: int = 1500, longest: int = 20_000) -> QualityModel:
+def train(docs: DataFrame, labels: DataFrame, each: int = 1500, unlabelled: int = 1500, longest: int = 10_000) -> QualityModel:
     """Fit the model on at most ``2 * each`` labelled and about ``unlabelled`` other documents.
 
     None is over ``longest`` characters long. The unlabelled ones are those with the lowest hash of doc_id.

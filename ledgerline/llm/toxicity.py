@@ -28,7 +28,7 @@ PASSAGE = 4
 def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-grams of 3 to 5 characters of each word with its edges marked: word numbers and buckets."""
     text = np.frombuffer("".join(f"<{w}>" for w in words.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    word = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy().astype(int) + 2)
+    word = np.repeat(np.arange(len(words), dtype=np.int32), pc.utf8_length(words).to_numpy().astype(int) + 2)
     at, bucket, value = [], [], text.copy()
     for n in range(2, 6):
         value = value[:-1] * np.uint64(0x9E3779B97F4A7C15) + text[n - 1 :]
@@ -36,11 +36,11 @@ def subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             whole = word[: len(value)] == word[n - 1 :]
             mixed = value[whole] * np.uint64(0xC2B2AE3D27D4EB4F)
             at.append(word[: len(value)][whole])
-            bucket.append((mixed >> np.uint64(40)).astype(np.int64) % BUCKETS)
+            bucket.append((mixed >> np.uint64(40)).astype(np.int32) % BUCKETS)
     return np.concatenate(at), np.concatenate(bucket)
 
 
-def passages(ends: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+def passages(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts of passages of up to PASSAGE words, each within one text, and each passage's text."""
     starts = np.concatenate([[0], ends[:-1]])
     first = -(-(ends - starts) // PASSAGE)
@@ -62,7 +62,7 @@ class ToxicityModel:
         at, bucket = subwords(words)
         sums = np.bincount(at, self.weights[bucket], len(words))[code]
         counts = np.bincount(at, minlength=len(words))[code]
-        start, text = passages(ends, len(code))
+        start, text = passages(ends)
         means = np.add.reduceat(sums, start) / np.maximum(np.add.reduceat(counts, start), 1)
         top = np.full(len(ends), -np.inf)
         np.maximum.at(top, text, means)
@@ -83,7 +83,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, size: int = 8, steps: int = 80, rate
     word, bucket = word[order], bucket[order]
     edge = np.searchsorted(word, np.arange(len(words) + 1))
     counts = np.diff(edge)
-    start, text = passages(ends, len(code))
+    start, text = passages(ends)
     stop = np.minimum(start + PASSAGE, ends[text])
     n = np.maximum(np.add.reduceat(counts[code], start), 1)
     share = np.where(toxic == 1, 0.5 / toxic.sum(), 0.5 / (1 - toxic).sum())
@@ -121,7 +121,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, size: int = 8, steps: int = 80, rate
     return ToxicityModel(embed @ (out[:, 1] - out[:, 0]), float(bias[1] - bias[0]))
 
 
-def train(docs: DataFrame, labels: DataFrame, each: int = 2500, longest: int = 20_000) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, each: int = 2500, longest: int = 10_000) -> ToxicityModel:
     """Fit the model on at most ``2 * each`` labelled texts of up to ``longest`` characters."""
     sample = common.labelled(docs.select("doc_id", "text"), labels, "toxic", each, longest).toArrow()
     return fit(sample.column("text").combine_chunks(), sample.column("label").to_numpy().astype(int))
