@@ -70,7 +70,12 @@ def summary_rollup(lines: DataFrame) -> DataFrame:
     kept = lines.where(F.col("channel").isNotNull() & F.col("seller").isNotNull())
     rolled = kept.rollup("channel", "seller").agg(
         *_summary_measures(), F.grouping_id().alias("_gid")
+    ).where("_gid < 3")
+    # A global aggregate has a row even when no line is left.
+    total = kept.agg(*_summary_measures()).withColumns(
+        {"channel": F.lit(None).cast("string"), "seller": F.lit(None).cast("string"), "_gid": F.lit(3).cast("bigint")}
     )
+    rolled = rolled.unionByName(total)
     level = (
         F.when(F.col("_gid") == 0, F.lit("seller"))
         .when(F.col("_gid") == 1, F.lit("channel"))

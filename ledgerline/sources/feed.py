@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 NULL_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "None", "nan", "NaN", "<NA>"]
 
 # One CSV field: a quoted field with doubled quotes inside, or an unquoted one.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-_LINE_OK = rf"^{_FIELD}(?:,{_FIELD})*\z"
+# Possessive repeats need no stack, so a field may have any length.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+_LINE_OK = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 # Each field preceded by a comma; the line is prefixed with one so no match is empty.
-_SPLIT = r',("(?:[^"]|"")*"|[^,"]*)'
+_SPLIT = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 _INT = r"^([+-]?\d+)(?:\.0*)?$"
 _MONEY = r"^-?\d+(?:\.\d{1,2})?$"
