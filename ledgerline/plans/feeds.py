@@ -164,7 +164,7 @@ def upsert_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     root = _merged_root(spark, data_dir, "order_versions")
     storage.publish(merged, root)
-    return storage.read_latest(spark, root, schemas.ORDER_VERSIONS)
+    return storage.read_published(spark, root, schemas.ORDER_VERSIONS)
 
 
 def upsert_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +172,7 @@ def upsert_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = merge.upsert_order_items(tables.order_items(spark, data_dir), load_item_feed(spark, data_dir))
     root = _merged_root(spark, data_dir, "order_items")
     storage.publish(merged, root)
-    return storage.read_latest(spark, root, schemas.ORDER_ITEMS)
+    return storage.read_published(spark, root, schemas.ORDER_ITEMS)
 
 
 def refresh_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ def refresh_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     refreshed = sellers_ops.refresh_sellers(tables.sellers(spark, data_dir), load_seller_feed(spark, data_dir))
     root = _merged_root(spark, data_dir, "sellers")
     storage.publish(refreshed, root)
-    return storage.read_latest(spark, root, schemas.SELLERS)
+    return storage.read_published(spark, root, schemas.SELLERS)
 
 
 def seller_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +188,7 @@ def seller_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = sellers_ops.seller_history(load_seller_feed(spark, data_dir))
     root = _merged_root(spark, data_dir, "seller_history")
     storage.publish(history, root)
-    return storage.read_latest(spark, root)
+    return storage.read_published(spark, root)
 
 
 def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Writing results: CSV text built with Spark expressions, and named report datasets.
 
-CSV lines are formatted JVM-side (one string per row) and written with the
-text writer after a distributed sort, so the part files, read in name
-order, form one CSV text with the header first. No row passes through the
-driver or a single task.
+CSV datasets may have any number of part files, each with the header, in the order of the
+rows written, so every reader that skips headers gets all rows. No row passes
+through the driver or a single task.
 """
 
 from __future__ import annotations
@@ -27,59 +26,39 @@ def csv_value(c: Column, dtype: T.DataType) -> Column:
     return F.coalesce(F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text), F.lit(""))
 
 
-def csv_lines(df: DataFrame, order_by: Sequence[Column] = ()) -> DataFrame:
-    """Header line plus one line per row, with ``_part`` and the sort keys kept for ordering.
+# Empty fields stand for NULL and for the empty string; quotes inside quotes are doubled.
+_CSV = {
+    "header": "true",
+    "escape": '"',
+    "nullValue": "",
+    "emptyValue": "",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
-    Returns columns ``line`` and sort columns ``_s0, _s1, ...`` preceded by
-    ``_part`` (0 for the header, 1 for data).
-    """
-    fields = [csv_value(F.col(f.name), f.dataType) for f in df.schema.fields]
-    keys = [k.alias(f"_s{i}") for i, k in enumerate(order_by)]
-    data = df.select(F.lit(1).alias("_part"), *keys, F.concat_ws(",", *fields).alias("line"))
-    header_keys = [F.lit(None).cast(data.schema[f"_s{i}"].dataType).alias(f"_s{i}") for i in range(len(keys))]
-    header = data.sparkSession.range(1).select(
-        F.lit(0).alias("_part"), *header_keys, F.lit(",".join(df.columns)).alias("line")
-    )
-    return header.unionByName(data)
 
+def write_csv(df: DataFrame, root: str, tag: str | None = None) -> str:
+    """Publish ``df`` as CSV text in its own order; return the path."""
+    return storage.publish(df, root, tag=tag, fmt="csv", **_CSV)
 
-def write_csv_text(df: DataFrame, root: str, order_by: Sequence[Column] = (), tag: str | None = None) -> str:
-    """Publish ``df`` as CSV text (header first, rows in ``order_by`` order); return the version path."""
-    lines = csv_lines(df, order_by)
-    sort = [F.col("_part")] + [F.col(f"_s{i}").asc_nulls_first() for i in range(len(order_by))]
-    return storage.publish(lines.orderBy(*sort).select("line"), root, tag=tag, fmt="text")
 
+def read_csv(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Rows of a CSV dataset, line breaks inside fields included."""
+    return spark.read.schema(schema).options(**_CSV, multiLine="true").csv(root)
 
-def read_text_in_order(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a text dataset in file order: part files by name, lines by position.
 
-    Each part file is read as one split (part files are written well under
-    the split size), so ``monotonically_increasing_id`` follows line order.
-    """
-    return (
-        spark.read.text(path)
-        .withColumn("_file", F.input_file_name())
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .orderBy("_file", "_pos")
-        .select(F.col("value").alias("line"))
+def csv_lines(df: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
+    """CSV text of ``df``, a row for each record: the header first, then the records by ``order_by``."""
+    fields = [csv_value(F.col(f.name), f.dataType) for f in df.schema.fields]
+    keys = [F.col(k).alias(f"_s{i}") for i, k in enumerate(order_by)]
+    data = df.select(F.lit(1).alias("_part"), *keys, F.concat_ws(",", *fields).alias("line"))
+    header = df.sparkSession.range(1).select(
+        F.lit(0).alias("_part"),
+        *[F.lit(None).cast(df.schema[k].dataType).alias(f"_s{i}") for i, k in enumerate(order_by)],
+        F.lit(",".join(df.columns)).alias("line"),
     )
-
-
-def write_dataset(df: DataFrame, root: str, fmt: str = "parquet", tag: str | None = None) -> str:
-    """Publish one result table whole; an empty table still gets its columns (Parquet)."""
-    if fmt == "csv":
-        return write_csv_text(df, root, tag=tag)
-    return storage.publish(df, root, tag=tag)
-
-
-def read_dataset(spark: SparkSession, root: str, fmt: str = "parquet", tag: str | None = None) -> DataFrame:
-    """Rows of the newest complete version of a published dataset."""
-    path = storage.latest_version(spark, root, tag)
-    if path is None:
-        raise FileNotFoundError(f"no complete version under {root}")
-    if fmt == "csv":
-        return spark.read.text(path)
-    return spark.read.parquet(path)
+    return header.unionByName(data).orderBy("_part", *[f"_s{i}" for i in range(len(keys))]).select("line")
 
 
 def publish_report(
@@ -96,8 +75,9 @@ def publish_report(
     rows = []
     for (section, name), df in datasets.items():
         root = f"{out}/{section}/{name}"
-        write_dataset(df, root, fmt)
-        back = read_dataset(spark, root, fmt)
-        n = back.count() - (1 if fmt == "csv" else 0)
+        if fmt == "csv":
+            n = read_csv(spark, write_csv(df, root), df.schema).count()
+        else:
+            n = storage.read_published(spark, storage.publish(df, root)).count()
         rows.append((section, name, f"{section}/{name}", n))
     return spark.createDataFrame(rows, "section string, dataset string, path string, row_count bigint")

@@ -1,25 +1,23 @@
 """Where jobs keep the tables they write, and how they publish them.
 
 Jobs write under the shared folder the cluster names in
-``spark.checkpoint.dir``. A *published* table is a folder of complete
-versions ``v-00000001``, ``v-00000002``, ...: each version is written whole
-by one Spark job, whose commit leaves ``_SUCCESS`` in it, and readers take the
-newest version that has one. A reader therefore sees the old or the new
-table, never a mix, and a run that stopped half-way leaves a version that
-no reader uses. Old versions are kept for readers still using them.
+``spark.checkpoint.dir``. A published table is a plain dataset folder. A new
+copy is written whole to a hidden folder beside it and then takes its name,
+so readers see the old rows or the new ones, never a mix, and a run that
+stopped half-way leaves the table as it was. The copy it replaces moves to
+the hidden folder ``_replaced``; emptying that is left to whoever runs the storage,
+as the library removes nothing that an earlier run has written.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_VERSION = re.compile(r"^v-(\d{8})(?:-([0-9a-f]+))?$")
-
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder)."""
@@ -62,50 +60,49 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
-
+def input_identity(*tables: DataFrame) -> str:
+    """Hash of the files behind ``tables``: their paths, sizes and times of change.
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, str | None, str]]:
-    out = []
-    for name in child_names(spark, root):
-        m = _VERSION.match(name)
-        if m:
-            out.append((int(m.group(1)), m.group(2), name))
-    return sorted(out)
+    A table that isn't read from files has a new identity each time.
+    """
+    parts = []
+    for df in tables:
+        for file in sorted(df.inputFiles()) or [uuid.uuid4().hex]:
+            parts.append(file)
+            if exists(df.sparkSession, file):
+                fs, path = _fs(df.sparkSession, file)
+                status = fs.getFileStatus(path)
+                parts += [status.getLen(), status.getModificationTime()]
+    return fingerprint(*parts)
 
 
-def latest_version(spark: SparkSession, root: str, tag: str | None = None) -> str | None:
-    """Path of the newest complete version (optionally with a given tag), or None."""
-    for number, vtag, name in reversed(_versions(spark, root)):
-        if tag is not None and vtag != tag:
-            continue
-        path = f"{root}/{name}"
-        if exists(spark, f"{path}/_SUCCESS"):
-            return path
-    return None
+def published(spark: SparkSession, root: str, tag: str | None = None) -> bool:
+    """Whether ``root`` holds a complete table (written with the given tag, if any)."""
+    return exists(spark, f"{root}/_SUCCESS") and (tag is None or exists(spark, f"{root}/_tag-{tag}"))
 
 
 def publish(df: DataFrame, root: str, tag: str | None = None, fmt: str = "parquet", **options) -> str:
-    """Write ``df`` whole as the next version of the table at ``root``; return its path.
-
-    Versions are never overwritten or appended to: a version left incomplete
-    by a stopped run is skipped by readers, and the next run takes a new number.
-    """
+    """Write ``df`` as the whole content of the table at ``root`` and return ``root``."""
     spark = df.sparkSession
-    taken = [n for n, _, _ in _versions(spark, root)]
-    number = (max(taken) if taken else 0) + 1
-    name = f"v-{number:08d}" + (f"-{tag}" if tag else "")
-    path = f"{root}/{name}"
-    df.write.mode("errorifexists").format(fmt).options(**options).save(path)
-    return path
+    parent, _, name = root.rstrip("/").rpartition("/")
+    staged = f"{parent}/_staged/{name}-{uuid.uuid4().hex}"
+    df.write.format(fmt).options(**options).save(staged)
+    fs, new = _fs(spark, staged)
+    if tag:
+        fs.create(_fs(spark, f"{staged}/_tag-{tag}")[1]).close()
+    target = _fs(spark, root)[1]
+    if fs.exists(target):
+        _, replaced = _fs(spark, f"{parent}/_replaced/{name}-{uuid.uuid4().hex}")
+        fs.mkdirs(replaced.getParent())
+        if not fs.rename(target, replaced):
+            raise OSError(f"{root} could not be replaced")
+    if not fs.rename(new, target):
+        raise OSError(f"{staged} could not be moved to {root}")
+    return root
 
 
 def publish_counted(df: DataFrame, root: str, tag: str | None = None) -> tuple[str, int]:
-    """Publish ``df`` as Parquet and return the version path and the rows written.
+    """Publish ``df`` as Parquet and return its path and the rows written.
 
     The row count is an observed metric of the write job itself, so no
     second job reads the data back to count it.
@@ -115,12 +112,6 @@ def publish_counted(df: DataFrame, root: str, tag: str | None = None) -> tuple[s
     return path, int(obs.get["rows"])
 
 
-def read_latest(
-    spark: SparkSession, root: str, schema: StructType | None = None, tag: str | None = None
-) -> DataFrame:
-    """The newest complete version of a published table."""
-    path = latest_version(spark, root, tag)
-    if path is None:
-        raise FileNotFoundError(f"no complete version under {root}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+def read_published(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of a published table."""
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(root)

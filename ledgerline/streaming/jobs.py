@@ -90,16 +90,25 @@ def feed_stream_ingest(
 ) -> DataFrame:
     """Load landed orders CSV files continuously, each file exactly once; return the loaded rows.
 
-    Every micro-batch holds whole landed files; it is parsed and validated by
-    the batch loader and written into the partitions of its files, so a
-    replayed batch replaces them; the file source's checkpoint hands each
-    file over once, so no batch re-reads the target.
+    Each micro-batch first adds its lines to a log, as the partition of its batch
+    id. Then the files it touches are parsed from all their lines so far and
+    written into their own partitions, so it doesn't matter how lines are spread
+    over landed files and batches, and a replayed batch changes nothing. The lines of a file
+    share ``received_at``, by which the log's Parquet statistics skip older batches.
     """
+    log = f"{target.rstrip('/')}_lines"
+
+    def load(df: DataFrame, batch_id: int) -> None:
+        write_batch(df.where(F.col("file_name").startswith(feeds.feedparse.KINDS["orders"]["prefix"])), log, batch_id)
+        lines = read_log(spark, log, schemas.FEED_LINES, before=batch_id + 1)
+        new = lines.where(F.col("batch_id") == batch_id)
+        since = new.agg(F.min("received_at")).first()[0]
+        if since is not None:
+            lines = lines.where(F.col("received_at") >= F.lit(since)).join(new.select("file_name").distinct(), "file_name", "left_semi")
+            feeds.load_feed(lines.drop("batch_id"), "orders", target, quarantine, skip_loaded=False)
+
     lines = read_landing(spark, source, schemas.FEED_LINES, files_per_batch)
-    writer = (
-        lines.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: feeds.load_feed(df, "orders", target, quarantine, skip_loaded=False))
-    )
+    writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     run_available(writer)
     return feeds.read_loaded(spark, target, "orders")
 
