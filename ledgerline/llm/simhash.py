@@ -122,7 +122,7 @@ def close_links(points: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]
     return points[linked], points[forest.roots[linked]]
 
 
-def fingerprint_links(prints: DataFrame, reach: int, leaf: int = 40_000, sample: int = 20_000) -> DataFrame:
+def fingerprint_links(prints: DataFrame, reach: int, leaf: int = 100_000, sample: int = 20_000) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints at most ``reach`` bits apart.
 
     ``prints`` has one row per distinct ``fingerprint``. The tree is grown on a
