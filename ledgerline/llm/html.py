@@ -99,7 +99,7 @@ class PageModel:
                 inner = own[1 + max((k for k, s in enumerate(own) if s.startswith("article")), default=-1) :]
                 out = aside[own] = any(self.outside(s) for s in own if not (s == "header" and s in inner and inner != own))
             if part.tag and part.tag != "br":
-                total -= min(0.6, max(0.01, self.tags.get(part.tag, 0.1)))
+                total -= max(0.01, 0.6 * self.tags.get(part.tag, 0.1))
             elif part.text.strip():
                 total += len(part.text.split()) * (-0.1 if out else 1)
             if total <= 0:
