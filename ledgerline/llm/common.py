@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Sequence
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,19 @@ def labelled(docs: DataFrame, labels: DataFrame, target: str, each: int, longest
     return texts.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").dropDuplicates(["doc_id"])
 
 
+def fitted(sample: DataFrame, fit: Callable[[pa.Table], Any]) -> Any:
+    """The model that ``fit`` makes of a bounded sample, in the order of doc_id.
+
+    It is trained in one task, so the driver only holds the finished model.
+    """
+
+    def train(rows: pa.Table) -> pa.Table:
+        return pa.table({"model": [pickle.dumps(fit(rows.sort_by("doc_id")))]})
+
+    trained = sample.groupBy().applyInArrow(train, "model binary").first()
+    return pickle.loads(trained.model) if trained else fit(sample.limit(0).toArrow())
+
+
 def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Lower-case words of texts: where each text's words end, each word's number, and the distinct words."""
     parts = pc.split_pattern_regex(pc.utf8_lower(texts.cast(pa.large_string()).fill_null("")), r"[^\p{L}\p{M}\p{N}]+")

@@ -153,7 +153,7 @@ def train(docs: DataFrame, labels: DataFrame, each: int = 1500, unlabelled: int
     ids = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").distinct().orderBy(F.xxhash64("doc_id")).limit(unlabelled)
     # The broadcast side has at most ``unlabelled`` rows.
     others = docs.where(F.length("text").between(1, longest)).join(F.broadcast(ids), "doc_id").dropDuplicates(["doc_id"])
-    return fit(known.unionByName(others.withColumn("label", F.lit(None).cast("double"))).orderBy(F.xxhash64("doc_id")).toArrow())
+    return common.fitted(known.unionByName(others.withColumn("label", F.lit(None).cast("double"))), fit)
 
 
 def quality(text: Column, lang: Column, source: Column, model: QualityModel) -> Column:

@@ -123,8 +123,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, size: int = 8, steps: int = 80, rate
 
 def train(docs: DataFrame, labels: DataFrame, each: int = 2500, longest: int = 10_000) -> ToxicityModel:
     """Fit the model on at most ``2 * each`` labelled texts of up to ``longest`` characters."""
-    sample = common.labelled(docs.select("doc_id", "text"), labels, "toxic", each, longest).toArrow()
-    return fit(sample.column("text").combine_chunks(), sample.column("label").to_numpy().astype(int))
+    sample = common.labelled(docs.select("doc_id", "text"), labels, "toxic", each, longest)
+    return common.fitted(sample, lambda rows: fit(rows.column("text").combine_chunks(), rows.column("label").to_numpy().astype(int)))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
