@@ -73,6 +73,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rank = F.row_number().over(Window.partitionBy(*group, "_mix_run").orderBy("_mix_order"))
     placed = rows.drop("source_size", "target", "copies").join(runs, group).withColumn("_mix_run", F.pmod("_mix_order", "_mix_runs"))
+    # Without this, the window would reuse the join's partitions, which hold whole classes.
+    placed = placed.repartition(*group, "_mix_run")
     placed = placed.withColumn("_mix_at", rank).join(starts, [*group, "_mix_run"])
     at = F.col("_mix_at") + F.col("_mix_start")
     copies = F.floor(offset + rate * at) - F.floor(offset + rate * (at - 1))
