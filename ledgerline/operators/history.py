@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.export import best_version_order, keep_first
-from ledgerline.sources import storage
 
 
 def dedup_rule_disagreements(versions: DataFrame) -> DataFrame:
@@ -29,191 +28,45 @@ def dedup_rule_disagreements(versions: DataFrame) -> DataFrame:
     )
 
 
-# Keys with fewer rows than this are never treated as hot.
-MIN_HOT_ROWS = 100_000
+def neighbour(df: DataFrame, key: str, order: list[str], value: str, direction: str = "previous") -> DataFrame:
+    """``df`` with ``_neighbour``: ``value`` of the previous or next row of the same key, NULL at the ends.
 
-
-def split_hot(
-    df: DataFrame, key: str, partitions: int, min_rows: int = MIN_HOT_ROWS
-) -> tuple[DataFrame, DataFrame | None]:
-    """Split rows into (rows of ordinary keys, rows of hot keys or None when no key is hot).
-
-    A key is hot when it holds more rows than an average partition's share
-    (and at least ``min_rows``), so there are at most ``partitions`` hot
-    keys and their set is broadcast with a proven size bound. Key counts are
-    a partial-aggregated hash aggregate; the total is a scalar subquery.
-    Whether any key is hot is one small aggregate returned to the driver.
-    """
-    total = df.select(F.count("*")).scalar()
-    limit = F.greatest(F.lit(min_rows), total / F.lit(partitions))
-    hot = df.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).select(key)
-    if hot.limit(1).count() == 0:
-        return df, None
-    return df.join(F.broadcast(hot), key, "left_anti"), df.join(F.broadcast(hot), key, "left_semi")
-
-
-def consecutive_pairs(
-    df: DataFrame,
-    key: str,
-    order: list[str],
-    value: str,
-    partitions: int | None = None,
-    min_hot_rows: int = MIN_HOT_ROWS,
-) -> DataFrame:
-    """(value, next value) of consecutive rows of each key under ``order``, hot keys split.
-
-    Ordinary keys pair their rows with a window per key; the rows of hot
-    keys (see :func:`split_hot`) go through :func:`_ranged_pairs`, which
-    spreads one key over several partitions.
-    """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordinary, hot = split_hot(df, key, n, min_hot_rows)
-    w = Window.partitionBy(key).orderBy(*order)
-    plain = ordinary.select(
-        F.col(value).alias("from_value"),
-        F.lead(value).over(w).alias("to_value"),
-        F.lead(F.lit(1)).over(w).alias("_has_next"),
-    ).where(F.col("_has_next").isNotNull())
-    plain = plain.drop("_has_next")
-    return plain if hot is None else plain.unionByName(_ranged_pairs(hot, key, order, value, n))
-
-
-def _ranged_pairs(
-    df: DataFrame, key: str, order: list[str], value: str, partitions: int | None = None
-) -> DataFrame:
-    """Consecutive pairs with every key spread over range partitions and stitched at the edges.
-
-    Rows are range-partitioned on (key, order), so a key with a large share
-    of the rows spreads over several partitions. Pairs inside a partition
-    come from a window over (key, partition); a key cut by partition edges
-    gets its missing pairs from the last row of one partition and the first
-    row of the next. Only keys that span an edge are stitched, and there are
-    at most as many of them as partitions, so that set is broadcast with a
-    proven size bound. The partitioned rows are checkpointed once (an eager
-    job) so that all branches see the same partition of every row.
-    """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range bounds come from sampling, so every branch must read one materialised
-    # partitioning: a reliable checkpoint in the shared folder fixes the ids.
-    storage.ensure_checkpoint_dir(spark)
-    ranged = (
-        df.repartitionByRange(n, key, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
-    )
-    inner = Window.partitionBy(key, "_pid").orderBy(*order)
-    within = ranged.select(
-        F.col(value).alias("from_value"),
-        F.lead(value).over(inner).alias("to_value"),
-        F.lead(F.lit(1)).over(inner).alias("_has_next"),
-    ).where(F.col("_has_next").isNotNull())
-    edges = ranged.groupBy("_pid").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-    spanning = edges.select(F.col("_hi").alias(key)).intersect(edges.select(F.col("_lo").alias(key)))
-    ends = (
-        ranged.join(F.broadcast(spanning), key, "left_semi")
-        .groupBy(key, "_pid")
-        .agg(
-            F.min_by(value, F.struct(*order)).alias("_first"),
-            F.max_by(value, F.struct(*order)).alias("_last"),
-        )
-    )
-    across = Window.partitionBy(key).orderBy("_pid")
-    stitched = ends.select(
-        F.col("_last").alias("from_value"),
-        F.lead("_first").over(across).alias("to_value"),
-        F.lead("_pid").over(across).alias("_next_pid"),
-    ).where(F.col("_next_pid").isNotNull())
-    return within.drop("_has_next").unionByName(stitched.drop("_next_pid"))
-
-
-def neighbour(
-    df: DataFrame,
-    key: str,
-    order: list[str],
-    value: str,
-    direction: str = "previous",
-    partitions: int | None = None,
-    min_hot_rows: int = MIN_HOT_ROWS,
-) -> DataFrame:
-    """``df`` with ``_neighbour``: ``value`` of the previous or next row of the same key.
-
-    Ordinary keys use a window per key; hot keys (see :func:`split_hot`) go
-    through :func:`_ranged_neighbour`, which spreads one key over several
-    partitions.
-    """
-    if direction not in ("previous", "next"):
-        raise ValueError("direction is 'previous' or 'next'")
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordinary, hot = split_hot(df, key, n, min_hot_rows)
-    w = Window.partitionBy(key).orderBy(*order)
-    step = F.lag(value).over(w) if direction == "previous" else F.lead(value).over(w)
-    plain = ordinary.withColumn("_neighbour", step)
-    return plain if hot is None else plain.unionByName(_ranged_neighbour(hot, key, order, value, direction, n))
-
-
-def _ranged_neighbour(
-    df: DataFrame,
-    key: str,
-    order: list[str],
-    value: str,
-    direction: str = "previous",
-    partitions: int | None = None,
-) -> DataFrame:
-    """:func:`neighbour` with every key spread over range partitions and stitched at the edges.
-
-    Like :func:`_ranged_pairs`, rows are range-partitioned on (key,
-    order) so a hot key spreads over several partitions; a window over (key,
-    partition) gives the neighbour inside a partition, and the first (or
-    last) row of a key's slice takes it from the adjacent slice. The edge
-    table has at most two rows per partition and is broadcast.
+    ``order`` starts with a timestamp. Each key is cut into blocks of an hour, which are windowed on their
+    own, so the rows of a very large key spread over many tasks. Only the first and last row of each block go on to
+    a window over the whole key, where the row before a block's first is the last of the block before.
+    Rows equal in ``order`` follow their other columns.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction is 'previous' or 'next'")
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    storage.ensure_checkpoint_dir(spark)
-    ranged = df.repartitionByRange(n, key, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
-    asc = Window.partitionBy(key, "_pid").orderBy(*order)
-    desc = Window.partitionBy(key, "_pid").orderBy(*[F.col(c).desc() for c in order])
-    if direction == "previous":
-        local = ranged.withColumn("_neighbour", F.lag(value).over(asc)).withColumn(
-            "_edge", F.row_number().over(asc) == 1
-        )
-    else:
-        local = ranged.withColumn("_neighbour", F.lead(value).over(asc)).withColumn(
-            "_edge", F.row_number().over(desc) == 1
-        )
-    edges = ranged.groupBy("_pid").agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-    spanning = edges.select(F.col("_hi").alias(key)).intersect(edges.select(F.col("_lo").alias(key)))
-    ends = (
-        ranged.join(F.broadcast(spanning), key, "left_semi")
-        .groupBy(key, "_pid")
-        .agg(
-            F.min_by(value, F.struct(*order)).alias("_first"),
-            F.max_by(value, F.struct(*order)).alias("_last"),
-        )
+    step = F.lag if direction == "previous" else F.lead
+    time, ranked = F.col(order[0]), [*order, *(c for c in df.columns if c not in (key, *order))]
+    blocks = df.withColumn("_block", F.struct(time.cast("date").alias("day"), F.hour(time).alias("hour")))
+    block = Window.partitionBy(key, "_block").orderBy(*ranked)
+    rows = blocks.select(
+        *df.columns,
+        step(value).over(block).alias("_inside"),
+        F.lag(F.lit(1)).over(block).isNull().alias("_first"),
+        F.lead(F.lit(1)).over(block).isNull().alias("_last"),
     )
-    across = Window.partitionBy(key).orderBy("_pid")
-    if direction == "previous":
-        fill = ends.select(key, "_pid", F.lag("_last").over(across).alias("_fill"))
-    else:
-        fill = ends.select(key, "_pid", F.lead("_first").over(across).alias("_fill"))
-    joined = local.join(F.broadcast(fill), [key, "_pid"], "left")
-    return joined.withColumn(
-        "_neighbour", F.when(F.col("_edge"), F.col("_fill")).otherwise(F.col("_neighbour"))
-    ).drop("_pid", "_edge", "_fill")
+    at_end = F.col("_first") | F.col("_last")
+    outermost = F.col("_first" if direction == "previous" else "_last")
+    across = step(value).over(Window.partitionBy(key).orderBy(*ranked))
+    inner = rows.where(~at_end).select(*df.columns, F.col("_inside").alias("_neighbour"))
+    ends = rows.where(at_end).select(*df.columns, F.when(outermost, across).otherwise(F.col("_inside")).alias("_neighbour"))
+    return inner.unionByName(ends)
 
 
-def status_transitions(
-    versions: DataFrame, partitions: int | None = None, min_hot_rows: int = MIN_HOT_ROWS
-) -> DataFrame:
+def status_transitions(versions: DataFrame) -> DataFrame:
     """Counts of (status, next status) between consecutive versions of an order.
 
     Versions are ordered by update time, then id; exact repeats count once.
     """
     distinct = versions.select("external_id", "id", "updated_at", "status").distinct()
-    pairs = consecutive_pairs(distinct, "external_id", ["updated_at", "id"], "status", partitions, min_hot_rows)
+    # Packed, a NULL status of a next version differs from no next version.
+    packed = distinct.withColumn("_packed", F.struct("status"))
+    pairs = neighbour(packed, "external_id", ["updated_at", "id"], "_packed", "next").where(F.col("_neighbour").isNotNull())
     return (
-        pairs.groupBy(F.col("from_value").alias("from_status"), F.col("to_value").alias("to_status"))
+        pairs.groupBy(F.col("status").alias("from_status"), F.col("_neighbour.status").alias("to_status"))
         .agg(F.count("*").alias("transitions"))
     )
 
@@ -222,9 +75,7 @@ def status_transitions(
 LIFECYCLE = {"created": 1, "paid": 2, "prod_started": 3, "shipped": 4, "delivered": 5}
 
 
-def status_regressions(
-    versions: DataFrame, partitions: int | None = None, min_hot_rows: int = MIN_HOT_ROWS
-) -> DataFrame:
+def status_regressions(versions: DataFrame) -> DataFrame:
     """Consecutive versions of an order whose status moves back in the lifecycle.
 
     Versions (exact repeats once) are ordered by update time, then id. A
@@ -236,7 +87,7 @@ def status_regressions(
     order = ["updated_at", "id"]
     distinct = versions.select("external_id", "id", "updated_at", "status").distinct()
     packed = distinct.withColumn("_prev_key", F.struct("id", "status", "updated_at"))
-    with_prev = neighbour(packed, "external_id", order, "_prev_key", "previous", partitions, min_hot_rows)
+    with_prev = neighbour(packed, "external_id", order, "_prev_key", "previous")
     rank = F.create_map(*[x for k, v in LIFECYCLE.items() for x in (F.lit(k), F.lit(v))])
     prev = F.col("_neighbour")
     return with_prev.where(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF, DEFAULT_DAYS
 from ledgerline.functions.columns import (
+    line_margin,
     long_sum,
     money_sum,
     period_start,
@@ -244,34 +245,32 @@ def delivery_lead_times(kept: DataFrame) -> DataFrame:
     )
 
 
-def previous_period_lines(
+def period_comparison(
     versions: DataFrame,
     items: DataFrame,
     sellers: DataFrame,
     days: int = DEFAULT_DAYS,
     as_of: datetime | str = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """The export rules applied to the period of equal length just before the current one."""
+    """Margin per channel in the current period against the period of equal length just before it.
+
+    The export rules hold for each period by itself: an order with versions in both keeps the best of each.
+    Both periods pass through the same joins, so every table is read once for the two.
+    """
     start = period_start(as_of, days)
-    before = period_start(start, days)
-    prior = versions.where(
-        (F.col("date") >= ts_literal(before)) & (F.col("date") < ts_literal(start))
-    )
-    kept = export.dedup_orders(prior)
-    return export.export_columns(export.join_items(export.join_sellers(kept, sellers), items))
+    both = versions.where(F.col("date") >= ts_literal(period_start(start, days)))
+    both = both.withColumn("_current", F.col("date") >= ts_literal(start))
+    kept = export.keep_first(both, ["external_id", "_current"], export.best_version_order())
+    lines = export.join_items(export.join_sellers(kept.where(F.col("channel").isNotNull()), sellers), items)
 
+    def margin(of_period):
+        total = F.sum(F.when(of_period, line_margin()))
+        return F.coalesce(total, F.lit(0)).cast("decimal(28,2)")
 
-def period_comparison(current: DataFrame, previous: DataFrame) -> DataFrame:
-    """Margin per channel in the current period against the previous one."""
-    cur = margin_by_channel(current).withColumnRenamed("margin", "current_margin")
-    prev = margin_by_channel(previous).withColumnRenamed("margin", "previous_margin")
-    zero = F.lit(0).cast("decimal(28,2)")
-    both = cur.join(prev, "channel", "full")
-    return both.select(
-        "channel",
-        F.coalesce("current_margin", zero).alias("current_margin"),
-        F.coalesce("previous_margin", zero).alias("previous_margin"),
-    ).withColumn("change", (F.col("current_margin") - F.col("previous_margin")).cast("decimal(28,2)"))
+    margins = lines.groupBy("channel").agg(
+        margin(F.col("_current")).alias("current_margin"), margin(~F.col("_current")).alias("previous_margin")
+    )
+    return margins.withColumn("change", (F.col("current_margin") - F.col("previous_margin")).cast("decimal(28,2)"))
 
 
 def margin_reconciliation(lines: DataFrame) -> DataFrame:
@@ -310,7 +309,6 @@ __all__ = [
     "top_sellers_per_channel",
     "sku_category_summary",
     "delivery_lead_times",
-    "previous_period_lines",
     "period_comparison",
     "margin_reconciliation",
 ]

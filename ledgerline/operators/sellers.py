@@ -21,9 +21,7 @@ def refresh_sellers(stored: DataFrame, feed_rows: DataFrame) -> DataFrame:
     return kept.unionByName(latest)
 
 
-def seller_history(
-    feed_rows: DataFrame, partitions: int | None = None, min_hot_rows: int = history.MIN_HOT_ROWS
-) -> DataFrame:
+def seller_history(feed_rows: DataFrame) -> DataFrame:
     """One row per period during which a seller name held, from the fed seller rows.
 
     Rows of an id are ordered by (received_at, file_name, line_no);
@@ -33,11 +31,11 @@ def seller_history(
     """
     order = ["received_at", "file_name", "line_no"]
     rows = feed_rows.select("id", "name", *order)
-    with_prev = history.neighbour(rows, "id", order, "name", "previous", partitions, min_hot_rows)
+    with_prev = history.neighbour(rows, "id", order, "name", "previous")
     starts = with_prev.where(
         F.col("_neighbour").isNull() | (F.col("_neighbour") != F.col("name"))
     ).drop("_neighbour")
-    with_next = history.neighbour(starts, "id", order, "received_at", "next", partitions, min_hot_rows)
+    with_next = history.neighbour(starts, "id", order, "received_at", "next")
     return with_next.select(
         "id",
         "name",

@@ -167,10 +167,7 @@ def delivery_lead_times(spark, data_dir, days=DEFAULT_DAYS, as_of=DEFAULT_AS_OF)
 
 def period_comparison(spark, data_dir, days=DEFAULT_DAYS, as_of=DEFAULT_AS_OF):
     """Channel margin in the current period against the period before it."""
-    v, i, s = _inputs(spark, data_dir)
-    current = export.order_lines(v, i, s, days, as_of)
-    previous = sales.previous_period_lines(v, i, s, days, as_of)
-    return sales.period_comparison(current, previous)
+    return sales.period_comparison(*_inputs(spark, data_dir), days, as_of)
 
 
 # --- funnel -------------------------------------------------------------------

@@ -171,23 +171,23 @@ def test_gate_from_lines_equals_gate_of_checks(fixture):
     assert a == b
 
 
-def test_transitions_of_a_key_cut_by_partitions(spark):
+def test_transitions_of_a_key_cut_into_blocks(spark):
     from ledgerline.operators import history
 
-    # One made-up order with many versions, so range partitions cut it.
+    # One made-up order with many versions over several hours.
     t0 = dt.datetime(2024, 1, 1)
     statuses = ["created", "paid", "prod_started", "shipped", "delivered"]
     rows = [(i, "HOT", t0, "site", 1, statuses[i % 5], t0 + dt.timedelta(minutes=i), None) for i in range(1, 401)]
     rows += [(1000 + i, f"K{i}", t0, "site", 1, "paid", t0 + dt.timedelta(hours=i), None) for i in range(50)]
     df = spark.createDataFrame(rows, schemas.ORDER_VERSIONS)
-    got = {(r.from_status, r.to_status): r.transitions for r in history.status_transitions(df, partitions=7, min_hot_rows=1).collect()}
+    got = {(r.from_status, r.to_status): r.transitions for r in history.status_transitions(df).collect()}
     expected = {}
     for a, b in zip(rows[:399], rows[1:400]):
         expected[(a[5], b[5])] = expected.get((a[5], b[5]), 0) + 1
     assert got == expected
 
 
-def test_seller_history_of_an_id_cut_by_partitions(spark):
+def test_seller_history_of_an_id_cut_into_blocks(spark):
     from ledgerline.operators import sellers as sellers_ops
 
     # Made-up fed seller rows: one id renamed back and forth many times, a few quiet ids.
@@ -195,7 +195,7 @@ def test_seller_history_of_an_id_cut_by_partitions(spark):
     rows = [("f%03d" % i, t0 + dt.timedelta(hours=i), 2, 7, ["Oak", "Oak", "Pine"][i % 3]) for i in range(300)]
     rows += [("g%03d" % i, t0 + dt.timedelta(hours=i), 2, 100 + i, "Solo") for i in range(20)]
     df = spark.createDataFrame(rows, "file_name string, received_at timestamp_ntz, line_no long, id long, name string")
-    got = sorted(tuple(r) for r in sellers_ops.seller_history(df, partitions=5, min_hot_rows=1).where("id = 7").collect())
+    got = sorted(tuple(r) for r in sellers_ops.seller_history(df).where("id = 7").collect())
     expected = []
     prev = None
     for f, t, n, i, name in rows[:300]:
@@ -206,7 +206,7 @@ def test_seller_history_of_an_id_cut_by_partitions(spark):
         a[3] = b[2]
     expected = sorted((i, name, start, end, end is None) for i, name, start, end in expected)
     assert got == expected
-    assert sellers_ops.seller_history(df, partitions=5, min_hot_rows=1).where("id >= 100").count() == 20
+    assert sellers_ops.seller_history(df).where("id >= 100").count() == 20
 
 
 def test_reconciliation_gap_is_the_sellerless_lines(spark, sf001):
