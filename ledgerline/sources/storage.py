@@ -60,6 +60,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def input_identity(*tables: DataFrame) -> str:
     """Hash of the files behind ``tables``: their paths, sizes and times of change.
 
