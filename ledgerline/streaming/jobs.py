@@ -1,7 +1,7 @@
 """Streaming versions of the order jobs (Structured Streaming).
 
 Each job reads a landing folder of Parquet files as a stream
-(``maxFilesPerTrigger`` files per micro-batch), keeps its state in Spark's
+(``maxBytesPerTrigger`` bytes of files per micro-batch), keeps its state in Spark's
 checkpointed state store or in its own batch log, and writes results with
 ``foreachBatch`` into tables that a replayed batch overwrites instead of
 doubling. Stopping and restarting with the same checkpoint folder resumes
@@ -33,11 +33,18 @@ from ledgerline.sources import storage
 from ledgerline.streaming.sinks import latest_per_key, read_log, run_available, write_batch
 
 
-def read_landing(spark: SparkSession, source: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files landing in ``source``, oldest first."""
+# Bytes of landed files that one micro-batch reads, so that a backlog is worked through in wide batches.
+BATCH_BYTES = 8 << 30
+
+
+def read_landing(spark: SparkSession, source: str, schema: T.StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream over the Parquet files landing in ``source``, oldest first.
+
+    A micro-batch takes files up to ``batch_bytes``, and one file at least.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(source)
     )
 
@@ -65,14 +72,14 @@ def best_versions(stream: DataFrame) -> DataFrame:
 
 
 def latest_version_stream(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Keep the best version of every business order as versions arrive; return the kept rows.
 
     Late versions that rank higher replace the kept row whenever they come;
     nothing is dropped for lateness, so the state keeps one row per key.
     """
-    best = best_versions(read_landing(spark, source, schemas.ORDER_VERSIONS, files_per_batch))
+    best = best_versions(read_landing(spark, source, schemas.ORDER_VERSIONS, batch_bytes))
     writer = (
         best.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
@@ -86,7 +93,7 @@ def latest_version_stream(
 
 
 def feed_stream_ingest(
-    spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, target: str, quarantine: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Load landed orders CSV files continuously, each file exactly once; return the loaded rows.
 
@@ -107,7 +114,7 @@ def feed_stream_ingest(
             lines = lines.where(F.col("received_at") >= F.lit(since)).join(new.select("file_name").distinct(), "file_name", "left_semi")
             feeds.load_feed(lines.drop("batch_id"), "orders", target, quarantine, skip_loaded=False)
 
-    lines = read_landing(spark, source, schemas.FEED_LINES, files_per_batch)
+    lines = read_landing(spark, source, schemas.FEED_LINES, batch_bytes)
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     run_available(writer)
     return feeds.read_loaded(spark, target, "orders")
@@ -135,7 +142,7 @@ def reached_stages(status: F.Column) -> F.Column:
 
 
 def stream_stage_counts(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Running funnel stage counts over distinct business orders; return the current row.
 
@@ -145,7 +152,7 @@ def stream_stage_counts(
     version raises only the counts it proves. Each batch writes the stages
     whose counts changed.
     """
-    stream = read_landing(spark, source, schemas.ORDER_VERSIONS, files_per_batch)
+    stream = read_landing(spark, source, schemas.ORDER_VERSIONS, batch_bytes)
     pairs = stream.select("external_id", F.explode(reached_stages(F.col("status"))).alias("stage"))
     counts = (
         pairs.dropDuplicates(["external_id", "stage"])
@@ -291,7 +298,7 @@ def stream_sales_summary(
     checkpoint: str,
     days: int = DEFAULT_DAYS,
     as_of: datetime | str = DEFAULT_AS_OF,
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Sales summary kept current as versions stream in; return the current summary.
 
@@ -306,7 +313,7 @@ def stream_sales_summary(
     cutoff = ts_literal(period_start(as_of, days))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     stream = (
-        read_landing(spark, source, schemas.ORDER_VERSIONS, files_per_batch)
+        read_landing(spark, source, schemas.ORDER_VERSIONS, batch_bytes)
         .where(F.col("date") >= cutoff)
         .select(
             "external_id",
@@ -369,10 +376,10 @@ def stream_sales_summary(
 
 
 def stream_item_checks(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Running counts of lines with qty <= 0 and with a negative margin; return the two rows."""
-    items = read_landing(spark, source, schemas.ORDER_ITEMS, files_per_batch)
+    items = read_landing(spark, source, schemas.ORDER_ITEMS, batch_bytes)
     counts = items.agg(
         F.count_if(F.col("qty") <= 0).alias("qty_le_0"),
         F.count_if((F.col("revenue") - F.col("cost")) < 0).alias("margin_lt_0"),
@@ -404,15 +411,15 @@ def stream_items_enrich(
     versions_source: str,
     target: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Inner stream-stream join of lines to versions on order_id = id; return the joined rows.
 
     Either side may arrive first, so both sides stay in the join state. The
     Parquet file sink is exactly-once through its own commit log.
     """
-    items = read_landing(spark, items_source, schemas.ORDER_ITEMS, files_per_batch)
-    versions = read_landing(spark, versions_source, schemas.ORDER_VERSIONS, files_per_batch).select(
+    items = read_landing(spark, items_source, schemas.ORDER_ITEMS, batch_bytes)
+    versions = read_landing(spark, versions_source, schemas.ORDER_VERSIONS, batch_bytes).select(
         F.col("id").alias("_vid"), "external_id", "channel", "seller_id", "status"
     )
     joined = items.join(versions, items["order_id"] == versions["_vid"]).select(
@@ -437,7 +444,7 @@ def stream_hourly_updates(
     target: str,
     checkpoint: str,
     lateness: str = "24 hours",
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Order-version updates per hour of updated_at, dropping versions later than the watermark.
 
@@ -445,7 +452,7 @@ def stream_hourly_updates(
     updated_at seen is dropped; each hour is emitted once, when the watermark
     passes its end (append mode into an exactly-once Parquet file sink).
     """
-    versions = read_landing(spark, source, schemas.ORDER_VERSIONS, files_per_batch)
+    versions = read_landing(spark, source, schemas.ORDER_VERSIONS, batch_bytes)
     hourly = (
         versions.withColumn("_ts", ntz_to_instant(F.col("updated_at")))
         .withWatermark("_ts", lateness)
