@@ -138,6 +138,18 @@ def sort_export(lines: DataFrame) -> DataFrame:
     )
 
 
+def export_delta(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that turn the export ``old`` into ``new``: op, the export's columns and how many copies.
+
+    Copies are counted on both sides at once, so a row costs one shuffle and
+    a hot row is reduced before it; NULLs are equal to each other.
+    """
+    both = old.withColumn("_copies", F.lit(-1)).unionByName(new.withColumn("_copies", F.lit(1)))
+    changed = both.groupBy(*old.columns).agg(F.sum("_copies").alias("_copies")).where("_copies != 0")
+    op = F.when(F.col("_copies") > 0, F.lit("insert")).otherwise(F.lit("delete"))
+    return changed.select(op.alias("op"), *old.columns, F.abs("_copies").alias("copies"))
+
+
 def lines_with_margin(items: DataFrame) -> DataFrame:
     """Every order line with its margin; quantity plays no part."""
     return items.select("order_id", "sku", "qty", "revenue", "cost", line_margin().alias("margin"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF, DEFAULT_DAYS
-from ledgerline.operators import approx, export, funnel, history, quality, sales
+from ledgerline.operators import approx, demand, development, export, funnel, history, quality, sales
 from ledgerline.operators import sellers as sellers_ops
 from ledgerline.sources import tables
 
@@ -383,3 +383,19 @@ def status_regressions(spark, data_dir):
 def stalled_orders(spark, data_dir, stale_days=14, days=DEFAULT_DAYS, as_of=DEFAULT_AS_OF):
     """Kept versions still open with no update for ``stale_days`` days before as_of."""
     return quality.stalled_orders(kept_versions(spark, data_dir, days, as_of), as_of, stale_days)
+
+
+def bought_together(spark, data_dir, min_orders=2, days=DEFAULT_DAYS, as_of=DEFAULT_AS_OF):
+    """Pairs of SKUs in the same orders, with how much more often than chance they meet."""
+    return demand.bought_together(kept_versions(spark, data_dir, days, as_of), tables.order_items(spark, data_dir), min_orders)
+
+
+def demand_forecast(spark, data_dir, cut="2024-12-04T00:00:00"):
+    """Units expected of each SKU in the 28 days from ``cut``, beside those sold."""
+    kept = export.dedup_orders(tables.order_versions(spark, data_dir))
+    return demand.demand_forecast(kept, tables.order_items(spark, data_dir), cut)
+
+
+def margin_development(spark, data_dir, first="2024-01", last="2024-12"):
+    """Each month's margin as known at successive month ends."""
+    return development.margin_development(tables.order_versions(spark, data_dir), tables.order_items(spark, data_dir), first, last)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import schemas
-from ledgerline.operators import merge
+from ledgerline.operators import conform, merge
 from ledgerline.operators import sellers as sellers_ops
 from ledgerline.sources import feed as feedparse
 from ledgerline.sources import storage, tables
@@ -194,3 +194,17 @@ def seller_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: kind, arrival, re-send flag, lines, loaded rows and rejections."""
     return feedparse.file_summary(tables.feed_lines(spark, data_dir))
+
+
+def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored versions in one spelling; those without a required value are written to a table beside it."""
+    valid, rejected = conform.conform_orders(tables.order_versions(spark, data_dir))
+    root = _merged_root(spark, data_dir, "conformed_orders")
+    storage.publish(rejected, f"{root}_quarantine")
+    storage.publish(valid, root)
+    return storage.read_published(spark, root, schemas.ORDER_VERSIONS)
+
+
+def refreshed_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Order versions, order items and sellers after all landed files; rejected lines go to the quarantine."""
+    return upsert_order_versions(spark, data_dir), upsert_order_items(spark, data_dir), refresh_sellers(spark, data_dir)
