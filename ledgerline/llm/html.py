@@ -37,9 +37,11 @@ _ASIDE = re.compile(
     r"\b(aside|footer|form|header|nav|ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|menu|modal|navbar|navigation|"
     r"newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)\b"
 )
+# Names that say what a section has, not what it is.
+_STATE = re.compile(r"(?:has|with|without|no)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
 
 
-@dataclass
+@dataclass(slots=True)
 class Part:
     """A text or an opening tag: ``sections`` are the sections it stands in, outermost first."""
 
@@ -72,8 +74,12 @@ def parts(html: str) -> Iterator[Part]:
                 yield Part(tag, " " if tag == "br" else "", sections, block)
 
 
+def _tag(section: str) -> str:
+    return section.partition(" ")[0]
+
+
 def _marked(sections: tuple[str, ...]) -> bool:
-    return any(s.partition(" ")[0] == "article" for s in sections)
+    return any(_tag(s) == "article" for s in sections)
 
 
 @dataclass
@@ -84,20 +90,52 @@ class PageModel:
     tags: dict[str, float] = field(default_factory=dict)
 
     def outside(self, section: str) -> bool:
+        tag, *names = section.split(" ")
+        if tag in ("body", "main"):
+            return False
+        if tag == "article":  # Only a whole name makes an article a comment or an advert.
+            return any(_ASIDE.fullmatch(n) for n in names)
         share = self.sections.get(section)
-        return bool(_ASIDE.search(section.replace("-", " ").replace("_", " "))) if share is None else share > 0.5
+        if share is None:
+            return bool(_ASIDE.search(" ".join([tag, *(n for n in names if not _STATE.fullmatch(n))]).replace("-", " ").replace("_", " ")))
+        return share > 0.5
+
+    def asides(self, sections: tuple[str, ...]) -> tuple[tuple[str, ...], ...]:
+        """Those of the nested ``sections`` that mark text outside, each with the sections around it."""
+        # A header in an article belongs to the article.
+        return tuple(sections[: k + 1] for k, s in enumerate(sections) if self.outside(s) and not (_tag(s) == "header" and _marked(sections[:k])))
+
+    def wrappers(self, words: Counter, signs: set[tuple[str, ...]]) -> set[tuple[str, ...]]:
+        """Sections that seem to mark text outside but enclose the main text.
+
+        ``words`` counts the words in each place, and ``signs`` are the places of articles and main headings. Where all of these
+        stand in such sections, and with more text than there is elsewhere, the sections around them are wrappers.
+        """
+        held: Counter = Counter()
+        for sections, n in words.items():
+            held[self.asides(sections)] += n
+        around = {self.asides(s) for s in signs}
+        around = [a for a in around if not any(_tag(s[-1]) in ("aside", "footer", "header", "nav") for s in a)]
+        best = min(around, key=lambda a: (len(a), -held[a], a), default=())
+        return set(best) if held[best] > held[()] else set()
 
     def text(self, html: str | None) -> str:
         """Main text of a page: its blocks in page order, separated by an empty line."""
+        words: Counter = Counter()
+        signs: set[tuple[str, ...]] = set()
+        found = list(parts(html or ""))
+        for part in found:
+            if part.tag in ("article", "main", "h1"):
+                signs.add(part.sections)
+            elif part.text.strip():
+                words[part.sections] += len(part.text.split())
+        wrappers = self.wrappers(words, signs)
         aside: dict[tuple[str, ...], bool] = {}
         total = best = 0.0
         region, start, seen = (0, 0), 0, []
-        for part in parts(html or ""):
+        for part in found:
             if (out := aside.get(part.sections)) is None:
-                # A header in an article belongs to the article.
-                own = part.sections
-                inner = own[1 + max((k for k, s in enumerate(own) if s.startswith("article")), default=-1) :]
-                out = aside[own] = any(self.outside(s) for s in own if not (s == "header" and s in inner and inner != own))
+                out = aside[part.sections] = any(s not in wrappers for s in self.asides(part.sections))
             if part.tag and part.tag != "br":
                 total -= max(0.01, 0.6 * self.tags.get(part.tag, 0.1))
             elif part.text.strip():

@@ -106,6 +106,19 @@ def test_main_text_of_pages():
     assert [model.text(x) for x in (None, "", "<p>", "a < b")] == ["", "", "", "a < b"]
 
 
+def test_main_text_survives_names_of_wrappers():
+    # Made-up pages.
+    page = "<nav><a>Home</a></nav>{}<h1>Title</h1><p>Seven green lamps burn under the quiet window tonight</p>{}<div class='comments'><article class='comment'>silly remark</article></div>"
+    expected = "Title\n\nSeven green lamps burn under the quiet window tonight"
+    plain = "<body>" + page.format("<article>", "</article>") + "</body>"
+    for model in (html.PageModel(), html.fit([plain] * 3)):
+        assert model.text(plain) == expected
+        assert model.text(plain.replace("<body>", "<body class='has-sidebar menu'>")) == expected
+        for wrapper in ("<article class='post comments-open'>", "<div class='with-sidebar'><article>", "<div id='sidebar-layout'><article>", "<form><div>", "<main class='social'>"):
+            assert model.text(page.format(wrapper, "</article></div></form></main>")) == expected, wrapper
+    assert html.PageModel().text("<article></article><div class='comments'><p>silly remark</div>") == ""
+
+
 def test_licence_notices_align():
     known = licenses.Templates(licenses.NOTICES)
     header = licenses.NOTICES[1][1]
