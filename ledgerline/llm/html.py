@@ -4,7 +4,7 @@ Words score positive and opening tags negative, so text scores well and menus
 don't. A linear scan finds the contiguous region with the highest total. The weights come from labelled pages, whose
 main text is marked by an ``article`` element: a tag costs more the more often it
 stands outside the main text. An element whose tag, class and id mostly mark text outside is left out
-where it stands within the region, and its words cost a little instead.
+where it stands within the region, and its words cost a little instead. Within an article nothing costs, so it stays whole.
 """
 
 from __future__ import annotations
@@ -130,15 +130,18 @@ class PageModel:
             elif part.text.strip():
                 words[part.sections] += len(part.text.split())
         wrappers = self.wrappers(words, signs)
-        aside: dict[tuple[str, ...], bool] = {}
+        places: dict[tuple[str, ...], tuple[bool, bool]] = {}
         total = best = 0.0
         region, start, seen = (0, 0), 0, []
         for part in found:
-            if (out := aside.get(part.sections)) is None:
-                out = aside[part.sections] = any(s not in wrappers for s in self.asides(part.sections))
+            if (place := places.get(part.sections)) is None:
+                asides = [s for s in self.asides(part.sections) if s not in wrappers]
+                # An article is the main text from end to end, so what is left out within it costs nothing.
+                place = places[part.sections] = bool(asides), _marked(asides[0][:-1] if asides else part.sections)
+            out, within = place
             if part.tag and part.tag != "br":
-                total -= max(0.01, 0.6 * self.tags.get(part.tag, 0.1))
-            elif part.text.strip():
+                total -= 0 if within else max(0.01, 0.6 * self.tags.get(part.tag, 0.1))
+            elif part.text.strip() and not (out and within):
                 total += len(part.text.split()) * (-0.1 if out else 1)
             if total <= 0:
                 total, start = 0.0, len(seen) + 1

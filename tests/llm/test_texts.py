@@ -119,6 +119,18 @@ def test_main_text_survives_names_of_wrappers():
     assert html.PageModel().text("<article></article><div class='comments'><p>silly remark</div>") == ""
 
 
+def test_articles_stay_whole_around_menus_and_adverts():
+    # Made-up pages.
+    links = "".join(f"<li><div><a href='/{w}'>{w}</a></div></li>" for w in WORDS)
+    outside = "<nav><ul>" + links + "</ul></nav>"
+    article = "<article><h1>Title</h1><p>Short lead</p>{}<p>Seven green lamps burn under the quiet window</p>{}<p>The end</p><ul>" + links + "</ul></article>"
+    model = html.fit([outside + article.format("", "").replace(links, "") + outside] * 3)
+    expected = "\n\n".join(["Title", "Short lead", "Seven green lamps burn under the quiet window", "The end", *WORDS])
+    for aside in (outside, "<div class='advert'>" + "buy these fine things now " * 40 + "</div>", f"<aside><ul>{links}</ul></aside>"):
+        for m in (model, html.PageModel()):
+            assert m.text(outside + article.format(aside, aside) + outside) == expected
+
+
 def test_licence_notices_align():
     known = licenses.Templates(licenses.NOTICES)
     header = licenses.NOTICES[1][1]
