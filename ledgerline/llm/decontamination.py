@@ -5,6 +5,7 @@ a passage with some words replaced still shares seeds with its original. Where a
 text and a benchmark item share a seed, they are laid over each other at
 that offset, and the words that agree are counted. The masks below find every
 item of 10, 15 or 20 words in which up to a fifth of the words have been replaced.
+Items of fewer than 8 words have shorter masks of their own.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from ledgerline.llm import common
 
 # Word positions that each seed compares.
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 4, 6, 7), (0, 1, 2, 3, 4))
+# Those for short items, with the fewest and most words of such items. From 5 words on, one may be replaced.
+SHORT = {(0,): (1, 1), (0, 1): (2, 2), (0, 1, 2): (3, 7), (0, 1, 3): (5, 5)}
 
 
 def seeds(word: np.ndarray, text: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
@@ -37,19 +40,23 @@ def seeds(word: np.ndarray, text: np.ndarray, mask: tuple[int, ...]) -> tuple[np
 class Benchmark:
     """Benchmark items prepared for lookups: their words, and where each seed occurs in them."""
 
-    def __init__(self, ids: list[int], texts: pa.Array):
+    def __init__(self, ids: list[int | None], texts: pa.Array):
         self.ends, self.word, self.vocabulary = common.words_of(texts)
         self.ids, self.starts = ids, np.concatenate([[0], self.ends[:-1]]).astype(int)
         self.item = np.repeat(np.arange(len(ids)), self.ends - self.starts)
         self.seeds = []
-        for mask in MASKS:
+        size = (self.ends - self.starts)[self.item]
+        for mask in (*MASKS, *SHORT):
             at, value = seeds(self.word, self.item, mask)
+            if mask in SHORT:
+                fits = (size[at] >= SHORT[mask][0]) & (size[at] <= SHORT[mask][1])
+                at, value = at[fits], value[fits]
             order = np.argsort(value, kind="stable")
             rough = np.zeros(1 << 20, bool)
             rough[value >> np.uint64(44)] = True
             self.seeds.append((value[order], at[order], rough))
 
-    def overlaps(self, texts: pa.Array, share: float, window: int) -> list[list[tuple[int, float]]]:
+    def overlaps(self, texts: pa.Array, share: float, window: int) -> list[list[tuple[int | None, float]]]:
         """Of each text, the items it holds and the share of their words that it repeats."""
         ends, word, distinct = common.words_of(texts)
         starts = np.concatenate([[0], ends[:-1]]).astype(int)
@@ -57,7 +64,9 @@ class Benchmark:
         word = known[word]
         text = np.repeat(np.arange(len(ends)), ends - starts)
         found = [np.empty((0, 2), np.int64)]
-        for mask, (values, places, rough) in zip(MASKS, self.seeds):
+        for mask, (values, places, rough) in zip((*MASKS, *SHORT), self.seeds):
+            if not len(values):
+                continue
             at, value = seeds(word, text, mask)
             likely = rough[value >> np.uint64(44)]
             at, value = at[likely], value[likely]
@@ -67,19 +76,22 @@ class Benchmark:
             at = np.repeat(at, each)
             # Where the item would begin in the text, and which item it is.
             found.append(np.column_stack([at - place + self.starts[self.item[place]], self.item[place] + text[at] * len(self.ids)]))
-        agree: dict[int, np.ndarray] = {}
+        agree: dict[tuple[int, int], np.ndarray] = {}
         for begin, key in np.unique(np.concatenate(found), axis=0).tolist():
             k, item = divmod(key, len(self.ids))
             own = self.word[self.starts[item] : self.ends[item]]
             low, high = max(begin, starts[k]), min(begin + len(own), ends[k])
-            same = agree.setdefault(key, np.zeros(len(own), bool))
+            # Pieces of a short item from several places don't add up to it.
+            same = agree.setdefault((key, begin if len(own) < 8 else 0), np.zeros(len(own), bool))
             same[low - begin : high - begin] |= own[low - begin : high - begin] == word[low:high]
-        out: list[list[tuple[int, float]]] = [[] for _ in range(len(ends))]
-        for key, same in agree.items():
-            k, item = divmod(key, len(self.ids))
+        out: list[list[tuple[int | None, float]]] = [[] for _ in range(len(ends))]
+        most: dict[int, float] = {}
+        for (key, _), same in agree.items():
             n = min(window, len(same))
             total = np.concatenate([[0], np.cumsum(same)])
-            best = float((total[n:] - total[:-n]).max()) / n
+            most[key] = max(most.get(key, 0.0), float((total[n:] - total[:-n]).max()) / n)
+        for key, best in most.items():
+            k, item = divmod(key, len(self.ids))
             if best >= share:
                 out[k].append((self.ids[item], best))
         return out
@@ -101,10 +113,10 @@ def leaks(text: Column, benchmark: DataFrame, share: float = 0.8, window: int =
     ``benchmark`` has item_id and text. A text holds an item when it repeats at least ``share`` of
     the item's words in their places; of an item with more than ``window`` words,
     any stretch of ``window`` words will do. Case and punctuation don't count.
-    Items of fewer than 5 words and null texts match nothing. The benchmark is sent to the
+    Items without an item_id are found too, with a null in its place. Null texts match nothing. The benchmark is sent to the
     tasks in blocks of about ``block_words`` words, so one of any size fits into memory.
     """
-    items = benchmark.where(F.col("text").isNotNull() & F.col("item_id").isNotNull()).select("item_id", "text")
+    items = benchmark.where(F.col("text").isNotNull()).select("item_id", "text")
     blocks = int((items.agg(F.sum(F.length("text"))).first()[0] or 0) // (6 * block_words)) + 1
     found = []
     for k in range(blocks):

@@ -66,6 +66,24 @@ def test_leaks_survive_replaced_words(spark):
     assert decontamination.clean_documents(docs, benchmark.limit(0)).count() == 6
 
 
+def test_short_and_unnumbered_items_leak():
+    words = "seven green lamps burn under quiet windows tonight again".split()
+    for n in range(1, 10):
+        known = decontamination.Benchmark([None], pa.array([" ".join(words[:n])]))
+        changed = [[*words[:k], "other", *words[k + 1 : n]] for k in range(n)]
+        texts = pa.array([f"before {' '.join(text)} after" for text in [words[:n], *changed]])
+        share = (n - 1) / n
+        assert known.overlaps(texts, 0.8, 50) == [[(None, 1.0)], *([[(None, share)] if share >= 0.8 else []] * n)]
+    known = decontamination.Benchmark([1], pa.array(["seven green lamps burn"]))
+    assert known.overlaps(pa.array(["seven green lamps and green lamps burn"]), 0.8, 50) == [[]]
+
+
+def test_items_without_an_id_count(spark):
+    docs = spark.createDataFrame([(1, "before a b c d e f after"), (2, "clean")], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(None, "a b c d e f")], "item_id bigint, text string")
+    assert [r.doc_id for r in decontamination.clean_documents(docs, benchmark).collect()] == [2]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rng = random.Random(3)
     rows = [(k, "w " * rng.randrange(200), ["a", "b", "c", None][min(3, k % 7)], "x") for k in range(4000)] + [(9, "w", "a", "x")] * 3 + [(1, None, "z", "x")]
