@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+import uuid
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.sources.storage import ensure_checkpoint_dir
+from ledgerline.sources.storage import ensure_checkpoint_dir, work_root
 from ledgerline.sources.tables import table_path
 
 
@@ -27,6 +28,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written once as a Parquet table in the shared folder: smaller than a checkpoint, and of a size that Spark knows."""
+    path = f"{work_root(df.sparkSession)}/ledgerline/corpus/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def labelled(docs: DataFrame, labels: DataFrame, target: str, each: int, longest: int) -> DataFrame:
     """A bounded sample of ``docs`` to learn from: up to ``each`` rows of each class of ``labels[target]``.
 
