@@ -12,11 +12,11 @@ documents is encoded and aligned once.
 from __future__ import annotations
 
 import os
+import re
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +32,7 @@ from ledgerline.llm import common
 
 # Cuts behind a word, before a space that follows something else, and behind a single line break.
 CHUNK = regex.compile(r" ?\p{L}+(?!\w)|.+?(?:(?<=\p{L})(?!\w)|(?<=\S)(?= )|(?<=\S\n)(?=\S)|$)", regex.S)
+SPACE = re.compile(r" (?<=\S )")
 # Chunks encoded at once, and chunk occurrences whose links are added up at once.
 AT_ONCE, OCCURRENCES = 50_000, 1_000_000
 
@@ -67,24 +68,25 @@ class Aligner:
         """Token ids, the chunk of each and the byte at which it ends, by the byte-level tokenizer."""
         found = self.left.encode(chunks, is_pretokenized=True, add_special_tokens=False)
         ids, chunk = np.array(found.ids, np.int64), np.array(found.word_ids, np.int64)
-        begin, end = np.array(found.offsets, np.int64).reshape(-1, 2).T
+        ends = np.fromiter((end for _, end in found.offsets), np.int64, len(ids))
         # Spans count characters; this is where each character of all chunks begins.
         at = np.append(np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 != 0x80), len(text))
-        first = np.searchsorted(at, starts)[chunk]
-        return ids, chunk, placed(at[first + begin], at[first + end], chunk, ids, self.left_bytes)
+        return ids, chunk, placed(at[np.searchsorted(at, starts)[chunk] + ends], chunk, ids, self.left_bytes)
 
     def right_tokens(self, chunks: list[str], starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The same by sentencepiece, whose spans count bytes."""
-        # sentencepiece puts a space before each text. A line break keeps it apart from the chunk; both are skipped.
-        found = [x.pieces for x in self.right.encode(["\n" + c for c in chunks], return_type="proto", num_threads=1)]
+        # sentencepiece puts a space before each text. It stands for the chunk's own first space; a chunk without one,
+        # or with nothing else, is kept apart by a line break, and the tokens of both are skipped.
+        spaced = np.array([len(c) > 1 and c[0] == " " for c in chunks])
+        texts = [c[1:] if own else "\n" + c for c, own in zip(chunks, spaced)]
+        found = [x.pieces for x in self.right.encode(texts, return_type="proto", num_threads=1)]
         size = np.array([len(x) for x in found])
-        values = (v for x in found for p in x for v in (p.id, p.begin, p.end))
-        ids, begin, end = np.fromiter(values, np.int64, 3 * size.sum()).reshape(-1, 3).T
+        ids = np.array([p.id for x in found for p in x], np.int64)
+        ends = np.array([p.end for x in found for p in x], np.int64)
         chunk = np.repeat(np.arange(len(chunks)), size)
-        own = np.arange(len(ids)) - np.repeat(np.cumsum(size) - size, size) >= 2
-        ids, chunk = ids[own], chunk[own]
-        first = starts[chunk] - 1
-        return ids, chunk, placed(first + begin[own], first + end[own], chunk, ids, self.right_bytes)
+        kept = spaced[chunk] | (np.arange(len(ids)) - np.repeat(np.cumsum(size) - size, size) >= 2)
+        ids, chunk, ends = ids[kept], chunk[kept], ends[kept]
+        return ids, chunk, placed(starts[chunk] + np.where(spaced[chunk], 1, -1) + ends, chunk, ids, self.right_bytes)
 
     def aligned(self, chunks: list[str]) -> Groups:
         raw = [c.encode() for c in chunks]
@@ -103,13 +105,17 @@ class Aligner:
         return Groups(*((ids[whole[chunk]], ends[whole[chunk]]) for ids, chunk, ends in sides), starts[1:], whole)
 
 
-def placed(begin: np.ndarray, end: np.ndarray, chunk: np.ndarray, ids: np.ndarray, table: list[bytes]) -> np.ndarray:
-    """The byte at which each token ends: its span's end, or counted from the token before where spans share a character."""
-    last = np.append(chunk[1:] != chunk[:-1], True)
-    clear = last | (end > begin) & (end <= np.append(begin[1:], 0))
-    behind = np.cumsum([len(table[i]) for i in ids])
+def placed(spans: np.ndarray, chunk: np.ndarray, ids: np.ndarray, table: list[bytes]) -> np.ndarray:
+    """The byte at which each token ends.
+
+    That is the end of its span if no token beside it ends at the same place. Other tokens hold a part of a
+    character, and their bytes are counted from the token before.
+    """
+    same = spans[1:] == spans[:-1]
+    clear = np.append(chunk[1:] != chunk[:-1], True) | ~(np.append(same, False) | np.append(False, same))[: len(ids)]
+    behind = np.cumsum(np.array([len(t) for t in table])[ids])
     known = np.maximum.accumulate(np.where(clear, np.arange(len(ids)), -1))
-    return np.where(known < 0, behind, end[known] + behind - behind[known])
+    return np.where(known < 0, behind, spans[known] + behind - behind[known])
 
 
 def spread(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +136,8 @@ class Groups:
     """Token groups of chunks: their text, numbers of tokens, groups and links, and the pairs of ids they link."""
 
     def __init__(self, left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray], ends: np.ndarray, whole: np.ndarray):
-        cuts = np.intersect1d(left[1], right[1])
+        met = np.searchsorted(right[1], left[1])
+        cuts = left[1][np.append(right[1], -1)[met] == left[1]]
         self.whole, limits = whole, np.append(0, np.searchsorted(cuts, ends, "right"))
         self.n_groups = np.diff(limits)
         texts, tokens, distinct = [], [], []
@@ -154,6 +161,17 @@ class Groups:
         self.n_links = np.diff(np.append(0, np.cumsum(self.links))[np.append(0, np.cumsum(self.n_pairs))])
 
 
+class Words(dict[str, tuple[int, ...]]):
+    """The numbers of each word's chunks; chunks are numbered as they appear."""
+
+    def __init__(self) -> None:
+        self.chunks: dict[str, int] = {}
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        self[word] = found = tuple(self.chunks.setdefault(c, len(self.chunks)) for c in CHUNK.findall(" " + word))
+        return found
+
+
 @cache
 def compiled(byte_level: str, pieces: bytes) -> Aligner:
     """The two tokenizers, kept by each Python process."""
@@ -162,11 +180,11 @@ def compiled(byte_level: str, pieces: bytes) -> Aligner:
 
 def align_texts(aligner: Aligner, texts: list[str | None]) -> dict[str, pa.Array]:
     """Columns n_left, n_right, n_groups, n_links, groups, pairs and links of each text."""
-    numbers: dict[str, int] = defaultdict(lambda: len(numbers))
-    codes = [np.fromiter(map(numbers.__getitem__, CHUNK.findall(" " + t) if t else ()), np.int64) for t in texts]
-    chunks = list(numbers)
+    words = Words()
+    codes = [np.fromiter(chain.from_iterable(map(words.__getitem__, SPACE.split(t) if t else ())), np.int64) for t in texts]
+    chunks = list(words.chunks)
     parts = [aligner.aligned(chunks[k : k + AT_ONCE]) for k in range(0, len(chunks), AT_ONCE)]
-    del numbers, chunks
+    del words, chunks
 
     def joined(name: str) -> np.ndarray:
         return np.concatenate([getattr(p, name) for p in parts] or [np.empty(0, np.int64)])
