@@ -1,11 +1,11 @@
 """Quality rules whose cutoffs keep good documents with a stated certainty.
 
 Each rule is a share or mean that is high in junk. Labelled documents set the cutoffs, separately for each
-language. One part of the good ones proposes them: a level of 1 % puts every rule's cutoff where 1 % of these documents lie
-beyond it. The other part tests each level: how many good documents do its cutoffs reject? From the exact binomial distribution follows
-how likely so few would be if the true rate were over the permitted one. A level passes below the permitted error, divided by
-the number of tests over all languages and levels (Bonferroni). So with the stated certainty no language loses more good
-documents than permitted. Of the levels that pass, the one that tells most labelled documents apart applies. A language
+language. One part of the good ones proposes sets of cutoffs: of one or more rules, each with, say, 1 % of these documents
+beyond it. The other part tests each set: how many good documents does it reject? From the exact binomial distribution follows
+how likely so few would be if the true rate were over the permitted one. A set passes below the permitted error, divided by
+the number of tests over all languages and sets (Bonferroni). So with the stated certainty no language loses more good
+documents than permitted. Of the sets that pass, the one that tells most labelled documents apart applies. A language
 without one keeps all documents.
 
 Everything is Spark SQL. Each text is read once, and its few numbers are stored for the rest.
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm import common
 
 BLANKS, SYMBOLS, WINDOW = " \t\n\x0b\x0c\r", "#*$%&|<>", 5
-LEVELS = (0.0, 0.001, 0.002, 0.005, 0.01)
+# How many of the rules apply, in the order of scores(), and the share of good documents beyond the cutoff of each.
+CANDIDATES = [(rules, level) for rules in (1, 3, 5) for level in (0.0, 0.002, 0.01)]
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -138,24 +139,25 @@ def cutoffs(scored: DataFrame, labels: DataFrame, permitted: float, error: float
     known = scored.where(~F.col("base_failed")).join(label, "doc_id").select(
         F.col("lang").alias("language"), scores().alias("scores"), (F.col("quality") == 1).alias("good"), (F.crc32(F.col("doc_id").cast("string")) % 4 == 0).alias("proposes")
     )
-    rules, levels = range(5), range(len(LEVELS))
-    placed = [F.percentile_approx(F.col("scores")[r], [1 - level for level in LEVELS], 10_000).alias(f"rule{r}") for r in rules]
+    rules, sets, shares = range(5), range(len(CANDIDATES)), sorted({level for _, level in CANDIDATES})
+    placed = [F.percentile_approx(F.col("scores")[r], [1 - share for share in shares], 10_000).alias(f"rule{r}") for r in rules]
     proposed = known.where("good and proposes").groupBy("language").agg(*placed)
-    proposed = proposed.select(F.col("language").alias("proposer"), F.array(*(F.array(*(F.col(f"rule{r}")[k] for r in rules)) for k in levels)).alias("levels"))
+    lists = [F.array(*(F.col(f"rule{r}")[shares.index(level)] if r < active else F.lit(float("inf")) for r in rules)) for active, level in CANDIDATES]
+    proposed = proposed.select(F.col("language").alias("proposer"), F.array(*lists).alias("sets"))
     tested = known.where("not (good and proposes)").join(proposed, F.col("language").eqNullSafe(F.col("proposer")))
-    out = [beyond(F.col("scores"), F.col("levels")[k]) for k in levels]
+    out = [beyond(F.col("scores"), F.col("sets")[k]) for k in sets]
     tested = common.stored(
         tested.groupBy("language").agg(
             F.count_if("good").alias("tested"),
-            F.first("levels").alias("cutoffs"),
+            F.first("sets").alias("cutoffs"),
             F.array(*(F.count_if(F.col("good") & o) for o in out)).alias("rejected"),
             F.array(*(F.count_if(~F.col("good") & o) for o in out)).alias("removed"),
         )
     )
-    limit = error / max(1, tested.count() * len(LEVELS))
-    each = tested.select("language", "tested", F.posexplode(F.arrays_zip("cutoffs", "rejected", "removed")).alias("level", "at")).select("*", "at.*")
+    limit = error / max(1, tested.count() * len(CANDIDATES))
+    each = tested.select("language", "tested", F.posexplode(F.arrays_zip("cutoffs", "rejected", "removed")).alias("place", "at")).select("*", "at.*")
     passed = each.where(binomial_tail(F.col("rejected").cast("double"), F.col("tested").cast("double"), permitted) <= limit)
-    best = F.max_by(F.struct("cutoffs", "tested", "rejected"), F.struct(F.col("removed") - F.col("rejected"), -F.col("level")))
+    best = F.max_by(F.struct("cutoffs", "tested", "rejected"), F.struct(F.col("removed") - F.col("rejected"), -F.col("place")))
     return passed.groupBy("language").agg(best.alias("best")).select("language", "best.*")
 
 
