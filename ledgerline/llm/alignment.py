@@ -34,7 +34,7 @@ from ledgerline.llm import common
 CHUNK = regex.compile(r" ?\p{L}+(?!\w)|.+?(?:(?<=\p{L})(?!\w)|(?<=\S)(?= )|(?<=\S\n)(?=\S)|$)", regex.S)
 SPACE = re.compile(r" (?<=\S )")
 # Chunks encoded at once, and chunk occurrences whose links are added up at once.
-AT_ONCE, OCCURRENCES = 50_000, 1_000_000
+AT_ONCE, OCCURRENCES = 20_000, 400_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -178,45 +178,45 @@ def compiled(byte_level: str, pieces: bytes) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
-def align_texts(aligner: Aligner, texts: list[str | None]) -> dict[str, pa.Array]:
-    """Columns n_left, n_right, n_groups, n_links, groups, pairs and links of each text."""
+def align_texts(aligner: Aligner, texts: list[str | None]) -> Iterator[dict[str, pa.Array]]:
+    """Columns n_left, n_right, n_groups, n_links, groups, pairs and links of the texts, a part of them at a time."""
     words = Words()
-    codes = [np.fromiter(chain.from_iterable(map(words.__getitem__, SPACE.split(t) if t else ())), np.int64) for t in texts]
+    codes = [np.fromiter(chain.from_iterable(map(words.__getitem__, SPACE.split(t) if t else ())), np.int32) for t in texts]
     chunks = list(words.chunks)
+    del words
     parts = [aligner.aligned(chunks[k : k + AT_ONCE]) for k in range(0, len(chunks), AT_ONCE)]
-    del words, chunks
+    del chunks
 
     def joined(name: str) -> np.ndarray:
         return np.concatenate([getattr(p, name) for p in parts] or [np.empty(0, np.int64)])
 
     whole = joined("whole").astype(bool)
-    codes = [c if whole[c].all() else c[:0] for c in codes]
     names = [t for p in parts for t in p.texts]
-    columns = {n: pa.array([int(counts[c].sum()) for c in codes], pa.int64()) for n in ("n_left", "n_right", "n_groups", "n_links") for counts in [joined(n)]}
-    columns["groups"] = pa.array([";".join(map(names.__getitem__, c.tolist())) for c in codes], pa.string())
-
+    counts = {n: joined(n) for n in ("n_left", "n_right", "n_groups", "n_links")}
     known, pair = np.unique(joined("pairs"), return_inverse=True)
     links, n_pairs = joined("links"), joined("n_pairs")
+    del parts
     starts = np.cumsum(n_pairs) - n_pairs
-    sizes = np.array([len(c) for c in codes], np.int64)
-    held, found, total = [np.zeros(1, np.int64)], [], []
-    for part in np.split(np.arange(len(codes)), np.flatnonzero(np.diff(np.cumsum(sizes) // OCCURRENCES)) + 1):
-        flat = np.concatenate([codes[k] for k in part] or [np.empty(0, np.int64)])
-        keys, times = summed(np.repeat(np.arange(len(part)), sizes[part]) * len(whole) + flat, np.ones(len(flat), np.int64))
-        doc, chunk = np.divmod(keys, max(1, len(whole)))
+    sizes = np.cumsum([len(c) for c in codes])
+    edges = [0, *(np.flatnonzero(np.diff(sizes // OCCURRENCES)) + 1).tolist(), len(codes)]
+    for i, j in zip(edges, edges[1:]):
+        held = [c if whole[c].all() else c[:0] for c in codes[i:j]]
+        columns = {n: pa.array([int(values[c].sum()) for c in held], pa.int64()) for n, values in counts.items()}
+        columns["groups"] = pa.array([";".join(map(names.__getitem__, c.tolist())) for c in held], pa.string())
+        # How often each text has each chunk, then how often it has each pair of ids.
+        of = np.repeat(np.arange(len(held)), [len(c) for c in held])
+        keys, times = summed(of * len(whole) + np.concatenate(held or [of]), np.ones(len(of), np.int64))
+        text, chunk = np.divmod(keys, max(1, len(whole)))
         which, k = spread(starts[chunk], n_pairs[chunk])
-        keys, times = summed(doc[which] * len(known) + pair[k], times[which] * links[k])
-        doc, k = np.divmod(keys, max(1, len(known)))
-        held.append(np.bincount(doc, minlength=len(part)))
-        found.append(known[k])
-        total.append(times)
-    offsets = pa.array(np.cumsum(np.concatenate(held)), pa.int32())
-    for name, values in (("pairs", found), ("links", total)):
-        columns[name] = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(values), pa.int64()))
-    return columns
-
-
-def aligned(docs: DataFrame, byte_level: str, pieces: bytes, block_bytes: int = 32 << 20) -> DataFrame:
+        keys, times = summed(text[which] * len(known) + pair[k], times[which] * links[k])
+        text, k = np.divmod(keys, max(1, len(known)))
+        offsets = pa.array(np.append(0, np.cumsum(np.bincount(text, minlength=len(held)))), pa.int32())
+        for name, values in (("pairs", known[k]), ("links", times)):
+            columns[name] = pa.ListArray.from_arrays(offsets, pa.array(values, pa.int64()))
+        yield columns
+
+
+def aligned(docs: DataFrame, byte_level: str, pieces: bytes, block_bytes: int = 16 << 20) -> DataFrame:
     """Token groups of every document.
 
     ``byte_level`` is the content of a tokenizers JSON file, ``pieces`` that of a sentencepiece model. Each text is encoded
@@ -235,9 +235,11 @@ def aligned(docs: DataFrame, byte_level: str, pieces: bytes, block_bytes: int =
             sizes = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
             cuts = [0, *(np.flatnonzero(np.diff(sizes // block_bytes)) + 1).tolist(), len(batch)]
             for i, j in zip(cuts, cuts[1:]):
-                columns = align_texts(aligner, batch["text"][i:j].to_pylist())
-                block = pa.array([uuid.uuid4().hex] * (j - i))
-                yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"][i:j], **columns, "block": block})
+                block = uuid.uuid4().hex
+                for columns in align_texts(aligner, batch["text"][i:j].to_pylist()):
+                    n = len(columns["groups"])
+                    yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"][i : i + n], **columns, "block": pa.array([block] * n, pa.string())})
+                    i += n
 
     schema = "doc_id bigint, n_left bigint, n_right bigint, n_groups bigint, n_links bigint, groups string, pairs array<bigint>, links array<bigint>, block string"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(align, schema)
