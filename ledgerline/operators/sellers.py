@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators import history
+from ledgerline.operators import asof, history
 from ledgerline.operators.export import keep_first
 from ledgerline.sources import storage
 
@@ -45,6 +45,26 @@ def seller_history(feed_rows: DataFrame) -> DataFrame:
     )
 
 
+def seller_name_at_order(versions: DataFrame, sellers: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each order version once, with its seller's name at the order time and whether that differs from today's.
+
+    ``periods`` is a :func:`seller_history`. Before a seller's first period, and for sellers without one, the stored name
+    counts; of several, the first. Versions without a seller or a date have no name.
+    """
+    rows = versions.distinct().select("id", "date", "seller_id")
+    # Periods follow each other without gaps. Of those that begin together only the last has any length.
+    lasting = periods.where("valid_to is null or valid_to > valid_from").select(F.col("id").alias("seller_id"), "valid_from", "name")
+    named = asof.value_at(rows, "seller_id", "date", lasting, "valid_from", "name")
+    stored = sellers.groupBy("id").agg(F.min("name").alias("stored"))
+    current = periods.where("is_current").select("id", F.struct("name").alias("current"))
+    known = stored.join(current, "id", "full").withColumnRenamed("id", "_seller")
+    found = named.join(known, F.col("seller_id") == F.col("_seller"), "left")
+    name = F.when(F.col("name").isNotNull(), F.col("name.name")).when(F.col("date").isNotNull(), F.col("stored"))
+    found = found.select("id", "date", "seller_id", name.alias("seller"), "current")
+    changed = F.col("seller").isNotNull() & F.col("current").isNotNull() & ~F.col("current.name").eqNullSafe(F.col("seller"))
+    return found.select("id", "date", "seller_id", "seller", changed.alias("renamed"))
+
+
 def name_key(name: str = "name"):
     """Name with outer white space removed, inner runs collapsed, lower-cased."""
     trimmed = F.regexp_replace(F.col(name), r"(?U)^\s+|\s+$", "")

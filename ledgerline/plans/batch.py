@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF, DEFAULT_DAYS
-from ledgerline.operators import approx, demand, development, export, funnel, history, quality, sales
+from ledgerline.operators import activity, approx, demand, development, export, funnel, history, itemsets, quality, sales
 from ledgerline.operators import sellers as sellers_ops
-from ledgerline.sources import tables
+from ledgerline.plans import feeds
+from ledgerline.sources import storage, tables
 
 
 def _inputs(spark: SparkSession, data_dir: str):
@@ -399,3 +400,36 @@ def demand_forecast(spark, data_dir, cut="2024-12-04T00:00:00"):
 def margin_development(spark, data_dir, first="2024-01", last="2024-12"):
     """Each month's margin as known at successive month ends."""
     return development.margin_development(tables.order_versions(spark, data_dir), tables.order_items(spark, data_dir), first, last)
+
+
+def seller_name_at_order(spark, data_dir):
+    """The name each version's seller had at the order time, and whether it has changed since."""
+    history = feeds.seller_history(spark, data_dir)
+    return sellers_ops.seller_name_at_order(tables.order_versions(spark, data_dir), tables.sellers(spark, data_dir), history)
+
+
+def sketch_root(spark, data_dir):
+    """Where the stored daily sketches of active orders lie."""
+    return storage.job_dir(spark, "daily_orders", data_dir)
+
+
+def distinct_orders_by_range(spark, data_dir):
+    """Estimated distinct orders active in the 1, 7, 28 and 91 days up to each day, from stored daily sketches."""
+    sketches = activity.daily_sketches(tables.order_versions(spark, data_dir))
+    return activity.distinct_orders_by_range(storage.refresh(sketches, sketch_root(spark, data_dir)))
+
+
+def time_to_delivery(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Share of orders still undelivered after each number of days, per channel."""
+    return activity.time_to_delivery(tables.order_versions(spark, data_dir), as_of)
+
+
+def open_orders_over_time(spark, data_dir):
+    """Orders opened, closed and open at every moment of change."""
+    return activity.open_orders_over_time(tables.order_versions(spark, data_dir))
+
+
+def frequent_sku_sets(spark, data_dir, min_orders=2):
+    """Largest sets of three or more SKUs that the same orders hold."""
+    kept = export.dedup_orders(tables.order_versions(spark, data_dir))
+    return itemsets.frequent_sku_sets(kept, tables.order_items(spark, data_dir), min_orders)

@@ -163,32 +163,28 @@ def upsert_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.order_versions(spark, data_dir), load_order_feed(spark, data_dir)
     )
     root = _merged_root(spark, data_dir, "order_versions")
-    storage.publish(merged, root)
-    return storage.read_published(spark, root, schemas.ORDER_VERSIONS)
+    return storage.refresh(merged.to(schemas.ORDER_VERSIONS), root)
 
 
 def upsert_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored lines with every restated order's lines replaced by its latest items file."""
     merged = merge.upsert_order_items(tables.order_items(spark, data_dir), load_item_feed(spark, data_dir))
     root = _merged_root(spark, data_dir, "order_items")
-    storage.publish(merged, root)
-    return storage.read_published(spark, root, schemas.ORDER_ITEMS)
+    return storage.refresh(merged.to(schemas.ORDER_ITEMS), root)
 
 
 def refresh_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller dimension refreshed from the landed seller files."""
     refreshed = sellers_ops.refresh_sellers(tables.sellers(spark, data_dir), load_seller_feed(spark, data_dir))
     root = _merged_root(spark, data_dir, "sellers")
-    storage.publish(refreshed, root)
-    return storage.read_published(spark, root, schemas.SELLERS)
+    return storage.refresh(refreshed.to(schemas.SELLERS), root)
 
 
 def seller_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name periods of each seller from the landed seller files, written as a table."""
     history = sellers_ops.seller_history(load_seller_feed(spark, data_dir))
     root = _merged_root(spark, data_dir, "seller_history")
-    storage.publish(history, root)
-    return storage.read_published(spark, root)
+    return storage.refresh(history, root)
 
 
 def feed_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,9 +196,8 @@ def conform_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored versions in one spelling; those without a required value are written to a table beside it."""
     valid, rejected = conform.conform_orders(tables.order_versions(spark, data_dir))
     root = _merged_root(spark, data_dir, "conformed_orders")
-    storage.publish(rejected, f"{root}_quarantine")
-    storage.publish(valid, root)
-    return storage.read_published(spark, root, schemas.ORDER_VERSIONS)
+    storage.refresh(rejected, f"{root}_quarantine")
+    return storage.refresh(valid.to(schemas.ORDER_VERSIONS), root)
 
 
 def refreshed_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

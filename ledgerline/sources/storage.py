@@ -1,12 +1,17 @@
 """Where jobs keep the tables they write, and how they publish them.
 
 Jobs write under the shared folder the cluster names in
-``spark.checkpoint.dir``. A published table is a plain dataset folder. A new
-copy is written whole to a hidden folder beside it and then takes its name,
-so readers see the old rows or the new ones, never a mix, and a run that
-stopped half-way leaves the table as it was. The copy it replaces moves to
-the hidden folder ``_replaced``; emptying that is left to whoever runs the storage,
-as the library removes nothing that an earlier run has written.
+``spark.checkpoint.dir``. There are two kinds of written tables.
+
+Stored tables that are refreshed while others read them (:func:`refresh`, :func:`latest`) keep each copy in a
+numbered folder of its own, which is never moved or changed. Readers take the newest finished copy, and a reader that opened an
+older one goes on reading that. A copy counts from the moment Spark marks it finished, so a stopped run changes nothing.
+
+Report datasets (:func:`publish`) are plain folders that any tool can read by their path. A new copy is written whole beside the
+dataset and then takes its name. The copy it replaces moves to the hidden folder ``_replaced``, so a dataset should
+not be replaced while someone reads it.
+
+Removing old copies is left to whoever runs the storage, as the library removes nothing that an earlier run has written.
 """
 
 from __future__ import annotations
@@ -14,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -69,16 +75,17 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 def input_identity(*tables: DataFrame) -> str:
     """Hash of the files behind ``tables``: their paths, sizes and times of change.
 
-    A table that isn't read from files has a new identity each time.
+    Spark gathers these facts in tasks, from the scan's own columns about its files, so neither the list of
+    files nor a call for each reaches the driver. A table that isn't read from files has a new identity each time.
     """
     parts = []
     for df in tables:
-        for file in sorted(df.inputFiles()) or [uuid.uuid4().hex]:
-            parts.append(file)
-            if exists(df.sparkSession, file):
-                fs, path = _fs(df.sparkSession, file)
-                status = fs.getFileStatus(path)
-                parts += [status.getLen(), status.getModificationTime()]
+        try:
+            files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        except AnalysisException:
+            parts.append(uuid.uuid4().hex)
+            continue
+        parts.append(files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
     return fingerprint(*parts)
 
 
@@ -121,3 +128,28 @@ def publish_counted(df: DataFrame, root: str, tag: str | None = None) -> tuple[s
 def read_published(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
     """The rows of a published table."""
     return (spark.read if schema is None else spark.read.schema(schema)).parquet(root)
+
+
+def _copies(spark: SparkSession, root: str) -> list[str]:
+    """Finished copies of the table at ``root``, oldest first."""
+    return [name for name in sorted(child_names(spark, root)) if exists(spark, f"{root}/{name}/_SUCCESS")]
+
+
+def latest(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """The newest finished copy of the table at ``root``; later refreshes don't disturb it."""
+    copies = _copies(spark, root)
+    if not copies:
+        raise FileNotFoundError(f"no finished table at {root}")
+    return read_published(spark, f"{root}/{copies[-1]}", schema)
+
+
+def refresh(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the new whole content of the table at ``root`` and return it as written.
+
+    ``df`` may itself read the table. Of two refreshes at the same time, all readers see the same one win.
+    """
+    spark = df.sparkSession
+    number = max((int(name.split("-")[0]) for name in _copies(spark, root)), default=0) + 1
+    copy = f"{root}/{number:012d}-{uuid.uuid4().hex}"
+    df.write.parquet(copy)
+    return read_published(spark, copy, df.schema)
