@@ -11,8 +11,6 @@ vector is as wide as it takes to hold a fixed number of directions, so that no v
 
 from __future__ import annotations
 
-from statistics import NormalDist
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -89,7 +87,7 @@ def _first_shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _compare(cells: pa.Table, least: float) -> pa.Table:
     """For each vector of each cell, the links found there first and one link to its group."""
     cells = cells.combine_chunks()
-    column = {name: cells.column(name).to_numpy() for name in ("node", "copies", "filter", "block", "cell_key")}
+    column = {name: cells.column(name).to_numpy() for name in ("node", "copies", "filter", "block", "cell_key", "one_block")}
     lists = cells.column("filters").combine_chunks()
     lengths = lists.value_lengths().to_numpy()
     padded = np.full((len(lengths), lengths.max(initial=1)), -1, np.int64)
@@ -101,7 +99,8 @@ def _compare(cells: pa.Table, least: float) -> pa.Table:
         edges = np.flatnonzero(np.diff(column["cell_key"][at], prepend=-1, append=-1))
         for lo, hi in zip(edges[:-1], edges[1:]):
             rows, y = at[lo:hi], x[lo:hi]
-            block, one_block = column["block"][rows], np.ptp(column["block"][rows]) == 0
+            # The rows of this length may all be of one block in a cell that two blocks share.
+            block, one_block = column["block"][rows], column["one_block"][rows[0]]
             forest, found = common.Forest(len(rows)), np.zeros(len(rows), np.int64)
             for k in range(0, len(rows), 256):
                 a, b = np.nonzero(y[k : k + 256] @ y[k:].T >= least)
@@ -131,6 +130,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, limit: int = 4000)
     neither. Equal vectors of a label are compared once and counted as often as they occur.
     A few links near the threshold may be missed, where two vectors share no filter.
     """
+    vectors = vectors.select("vec_id", "embedding", "label")
     alike = vectors.where(F.col("label").isNotNull()).groupBy("label", "embedding")
     distinct = alike.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = common.saved(distinct.withColumn("node", F.monotonically_increasing_id()))
@@ -144,7 +144,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, limit: int = 4000)
     parts = max(1, listed.count() * CODES * FILTERS // 20_000)
     found = common.saved(
         cells.withColumn("part", F.pmod("cell_key", F.lit(parts)))
-        .select("part", "cell_key", "node", "copies", "embedding", "filters", "filter", "block")
+        .select("part", "cell_key", "node", "copies", "embedding", "filters", "filter", "block", (F.col("cell.i") == F.col("cell.j")).alias("one_block"))
         .groupBy("part")
         .applyInArrow(lambda t: _compare(t.drop_columns("part"), least), "node bigint, found bigint, other bigint")
     )

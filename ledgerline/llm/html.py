@@ -23,8 +23,9 @@ from ledgerline.llm import common
 
 # Elements whose content is no text of the page.
 _UNSEEN = "script|style|noscript|template|textarea|select|button|iframe|svg|title"
+_ATTRIBUTES = r"(?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+"
 _PART = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_UNSEEN})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>|<[!?][^>]*+>|([^<]++|<)",
+    rf"<!--.*?(?:-->|\Z)|<({_UNSEEN})(?![^\s/>])(?:{_ATTRIBUTES}(?<=/)>|.*?(?:</\1\s*>|\Z))|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>|<[!?][^>]*+>|([^<]++|<)",
     re.IGNORECASE | re.DOTALL,
 )
 _NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -37,6 +38,9 @@ _ASIDE = re.compile(
     r"\b(aside|footer|form|header|nav|ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|menu|modal|navbar|navigation|"
     r"newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)\b"
 )
+# Of these, names that a chapter of an article may have as well, and the words for each link from which it reads as one.
+_TOPIC = re.compile(r"menu|navigation|related|share|sharing|social|widget")
+_PROSE = 15
 # Names that say what a section has, not what it is.
 _STATE = re.compile(r"(?:has|with|without|no)[-_].*|.*[-_](?:open|closed|enabled|disabled)")
 
@@ -119,17 +123,31 @@ class PageModel:
         best = min(around, key=lambda a: (len(a), -held[a], a), default=())
         return set(best) if held[best] > held[()] else set()
 
+    def chapters(self, words: Counter, links: Counter) -> set[tuple[str, ...]]:
+        """Sections of an article that only seem to mark text outside by a name like "related", but hold prose."""
+        held: dict[tuple[str, ...], list[int]] = {}
+        for count, k in ((words, 0), (links, 1)):
+            for sections, n in count.items():
+                for s in self.asides(sections):
+                    if _marked(s[:-1]) and _tag(s[-1]) in ("div", "section"):
+                        held.setdefault(s, [0, 0])[k] += n
+        named = {s: {n for n in re.split(r"[\s_-]+", s[-1])[1:] if _ASIDE.fullmatch(n)} for s in held}
+        return {s for s, (n, linked) in held.items() if n >= _PROSE * max(1, linked) and named[s] and all(map(_TOPIC.fullmatch, named[s]))}
+
     def text(self, html: str | None) -> str:
         """Main text of a page: its blocks in page order, separated by an empty line."""
         words: Counter = Counter()
+        links: Counter = Counter()
         signs: set[tuple[str, ...]] = set()
         found = list(parts(html or ""))
         for part in found:
             if part.tag in ("article", "main", "h1"):
                 signs.add(part.sections)
+            elif part.tag == "a":
+                links[part.sections] += 1
             elif part.text.strip():
                 words[part.sections] += len(part.text.split())
-        wrappers = self.wrappers(words, signs)
+        wrappers = self.wrappers(words, signs) | self.chapters(words, links)
         places: dict[tuple[str, ...], tuple[bool, bool]] = {}
         total = best = 0.0
         region, start, seen = (0, 0), 0, []
