@@ -102,7 +102,41 @@ def status_regressions(versions: DataFrame) -> DataFrame:
     )
 
 
+def status_paths(versions: DataFrame, pattern: tuple[str, ...] = ("paid", "cancelled")) -> DataFrame:
+    """Whole status histories of orders, how many orders have each, and whether ``pattern`` occurs in them.
+
+    Versions (exact repeats once) are ordered by update time, then id. Unknown and missing statuses become '?', and
+    a status that repeats the one before is left out. The pattern's statuses must occur in its order, with or without others between.
+    Repeats go before the rest of a history is gathered, so an order re-sent very often stays small.
+    """
+    order = ["updated_at", "id"]
+    known = F.when(F.col("status").isin(*LIFECYCLE, "cancelled"), F.col("status")).otherwise("?")
+    steps = versions.distinct().select("external_id", *order, known.alias("status"))
+    changed = neighbour(steps, "external_id", order, "status", "previous").where(~F.col("_neighbour").eqNullSafe(F.col("status")))
+    gathered = F.sort_array(F.collect_list(F.struct(*order, "status")))
+    paths = changed.groupBy("external_id").agg(gathered["status"].alias("steps")).groupBy("steps").agg(F.count("*").alias("orders"))
+    # How many of the pattern's statuses have been met so far; the next one to meet follows them.
+    wanted = F.array(*map(F.lit, pattern))
+    met = F.aggregate("steps", F.lit(0), lambda n, step: n + F.coalesce(F.get(wanted, n) == step, F.lit(False)).cast("int"))
+    return paths.select(F.array_join("steps", " > ").alias("path"), "orders", (met == len(pattern)).alias("matches"))
+
+
 # DuckDB statements of what the history jobs return.
+STATUS_PATHS_SQL = """
+WITH v AS (
+    SELECT DISTINCT external_id, id, updated_at, CASE
+        WHEN status IN ('created', 'paid', 'prod_started', 'shipped', 'delivered', 'cancelled') THEN status
+        ELSE '?' END AS status
+    FROM (SELECT DISTINCT * FROM order_versions)
+),
+p AS (SELECT *, lag(status) OVER (PARTITION BY external_id ORDER BY updated_at, id) AS before FROM v),
+o AS (
+    SELECT external_id, string_agg(status, ' > ' ORDER BY updated_at, id) AS path
+    FROM p WHERE before IS DISTINCT FROM status GROUP BY external_id
+)
+SELECT path, COUNT(*) AS orders, path LIKE '%paid%cancelled%' AS matches FROM o GROUP BY path
+"""
+
 DEDUP_RULE_DISAGREEMENTS_SQL = """
 WITH v AS (SELECT DISTINCT * FROM order_versions),
 k AS (

@@ -23,6 +23,7 @@ from ledgerline.functions.columns import (
 )
 from ledgerline.operators import export
 from ledgerline.operators.export import DEDUP_ORDERS_SQL, ORDER_LINES_SQL
+from ledgerline.schemas import MONEY
 
 
 def _summary_measures():
@@ -295,6 +296,32 @@ def margin_reconciliation(lines: DataFrame) -> DataFrame:
     )
 
 
+PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
+
+
+def margin_percentiles(lines: DataFrame) -> DataFrame:
+    """Exact percentiles of line margin per channel: always a margin that occurs, never one between two.
+
+    Lines are counted per margin first. Running totals over whole units of money, and within each unit over its
+    cents, then tell where each percentile lies, so the lines of a channel are never sorted or brought together.
+    """
+    counts = lines.where("margin is not null").groupBy("channel", "margin").agg(F.count("*").alias("n"))
+    counts = counts.withColumn("unit", F.floor("margin"))
+    units = counts.groupBy("channel", "unit").agg(F.sum("n").alias("unit_n"))
+    channel = Window.partitionBy("channel")
+    units = units.select(
+        F.col("channel").alias("_channel"),
+        F.col("unit").alias("_unit"),
+        (F.sum("unit_n").over(channel.orderBy("unit")) - F.col("unit_n")).alias("before"),
+        F.sum("unit_n").over(channel).alias("lines"),
+    )
+    within = F.sum("n").over(Window.partitionBy("channel", "unit").orderBy("margin"))
+    placed = counts.withColumn("within", within).join(units, F.col("channel").eqNullSafe(F.col("_channel")) & (F.col("unit") == F.col("_unit")))
+    reached = (F.col("before") + F.col("within")) * 100
+    found = [F.min(F.when(reached >= F.col("lines") * p, F.col("margin"))).cast(MONEY).alias(f"p{p:02d}") for p in PERCENTILES]
+    return placed.groupBy("channel").agg(F.first("lines").alias("lines"), *found)
+
+
 __all__ = [
     "sales_summary",
     "sort_summary",
@@ -547,3 +574,18 @@ WITH m AS (
 SELECT m.seller, m.month, m.margin, p.margin AS prev_margin, m.margin - p.margin AS change
 FROM m LEFT JOIN m p ON p.seller = m.seller AND p.month = CAST(m.month - INTERVAL 1 MONTH AS DATE)
 """
+
+MARGIN_PERCENTILES_SQL = f"""
+WITH l AS (SELECT channel, margin FROM ({ORDER_LINES_SQL}) WHERE margin IS NOT NULL),
+r AS (
+    SELECT channel, margin, COUNT(*) OVER (PARTITION BY channel ORDER BY margin) * 100 AS reached,
+           COUNT(*) OVER (PARTITION BY channel) AS lines
+    FROM l
+)
+SELECT channel, any_value(lines) AS lines,
+       MIN(margin) FILTER (WHERE reached >= 1 * lines) AS p01, MIN(margin) FILTER (WHERE reached >= 5 * lines) AS p05,
+       MIN(margin) FILTER (WHERE reached >= 25 * lines) AS p25, MIN(margin) FILTER (WHERE reached >= 50 * lines) AS p50,
+       MIN(margin) FILTER (WHERE reached >= 75 * lines) AS p75, MIN(margin) FILTER (WHERE reached >= 95 * lines) AS p95,
+       MIN(margin) FILTER (WHERE reached >= 99 * lines) AS p99
+FROM r GROUP BY channel
+"""

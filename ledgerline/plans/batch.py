@@ -433,3 +433,13 @@ def frequent_sku_sets(spark, data_dir, min_orders=2):
     """Largest sets of three or more SKUs that the same orders hold."""
     kept = export.dedup_orders(tables.order_versions(spark, data_dir))
     return itemsets.frequent_sku_sets(kept, tables.order_items(spark, data_dir), min_orders)
+
+
+def status_paths(spark, data_dir, pattern=("paid", "cancelled")):
+    """Whole status histories of orders, with how many orders have each and whether the pattern occurs."""
+    return history.status_paths(tables.order_versions(spark, data_dir), pattern)
+
+
+def margin_percentiles(spark, data_dir, days=DEFAULT_DAYS, as_of=DEFAULT_AS_OF):
+    """Exact percentiles of line margin per channel over the export."""
+    return sales.margin_percentiles(order_lines(spark, data_dir, days, as_of))

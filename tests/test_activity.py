@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline.operators import activity, asof
+from ledgerline.operators import activity, asof, history, sales
 from ledgerline.plans import batch, feeds
 from ledgerline.sources import storage, tables
 from tests.helpers import assert_same, duck
@@ -64,6 +64,8 @@ def test_activity_equals_its_statements(spark, folder, request):
     data_dir = request.getfixturevalue(folder)
     assert_same(batch.time_to_delivery(spark, data_dir), data_dir, activity.TIME_TO_DELIVERY_SQL)
     assert_same(batch.open_orders_over_time(spark, data_dir), data_dir, activity.OPEN_ORDERS_OVER_TIME_SQL)
+    assert_same(batch.status_paths(spark, data_dir), data_dir, history.STATUS_PATHS_SQL)
+    assert_same(batch.margin_percentiles(spark, data_dir), data_dir, sales.MARGIN_PERCENTILES_SQL)
     columns, exact = duck(data_dir, activity.DISTINCT_ORDERS_BY_RANGE_SQL)
     df = batch.distinct_orders_by_range(spark, data_dir)
     got = {r[0]: r[1:] for r in df.collect()}
@@ -87,3 +89,20 @@ def test_stored_sketches_answer_any_range_and_take_new_days(spark, sf0001, scrat
     assert sorted(merged.select("day", estimate).collect()) == sorted(stored.select("day", estimate).collect())
     before = F.col("day") < "2024-06-01"
     assert sorted(merged.where(before).collect()) == sorted(old.where(before).collect())
+
+
+def test_patterns_occur_in_order(spark):
+    # Made-up histories, one letter for each status.
+    names = {"c": "created", "p": "paid", "s": "shipped", "x": "cancelled", "?": "lost", "n": None}
+    rows = [(key, k, _later(k), names[c]) for key, path in enumerate(["cpx", "cxp", "ppsspx", "n?c", "x", "pcxx"]) for k, c in enumerate(path)]
+    versions = spark.createDataFrame(rows, "external_id int, id int, updated_at timestamp_ntz, status string")
+    got = {tuple(r) for r in history.status_paths(versions.unionByName(versions)).collect()}
+    assert got == {
+        ("created > paid > cancelled", 1, True),
+        ("created > cancelled > paid", 1, False),
+        ("paid > shipped > paid > cancelled", 1, True),
+        ("? > created", 1, False),
+        ("cancelled", 1, False),
+        ("paid > created > cancelled", 1, True),
+    }
+    assert history.status_paths(versions, ("paid", "paid")).where("matches").count() == 1
