@@ -1,15 +1,17 @@
-"""Near-duplicate documents by SimHash fingerprints, paired through a vantage-point tree.
+"""Near-duplicate documents by SimHash fingerprints, paired through vantage-point trees.
 
 A fingerprint has 64 bits, each set when over half of the hashes of a text's word
 shingles have it set. Fingerprints that differ in few bits link their documents,
 and linked documents form groups.
 
-To find the pairs, a small vantage-point tree grown on a sample divides the space: at
-each node, fingerprints within a radius of a vantage point go inside, the
-others outside, and those so near the boundary that a partner may lie on
-the other side go to both. By the triangle inequality, each linked pair then shares
-a leaf. Leaves are compared in separate tasks, where the same division goes on
-in memory. A leaf returns only links that connect its groups, not all pairs.
+Of two fingerprints that differ in 3 bits, one 32-bit half differs in at most 1. So there is a
+vantage-point tree for each half, grown on a sample: at each node, fingerprints whose half is
+within a radius of a vantage point go inside, the others outside, and those so near the
+boundary that a partner may lie on the other side go to both. By the triangle inequality,
+each linked pair then shares a leaf of one of the trees. The narrow reach keeps the
+boundaries thin, so few fingerprints are dealt to several leaves. Leaves are compared in separate
+tasks, where the same division goes on in memory. A leaf returns only links that
+connect its groups, not all pairs.
 """
 
 from __future__ import annotations
@@ -82,15 +84,21 @@ def best_ball(points: np.ndarray, reach: int, rng: np.random.Generator) -> Ball
     return best
 
 
+def halves(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The upper and the lower 32 bits of fingerprints."""
+    return points >> np.uint64(32), points & np.uint64(0xFFFFFFFF)
+
+
 def grow(sample: np.ndarray, leaf: int, reach: int) -> list:
     """Tree over the sample as nested ``[ball, inside, outside]`` lists; a leaf is an empty list."""
     rng = np.random.default_rng(len(sample))
 
-    def node(points: np.ndarray) -> list:
-        ball = best_ball(points, reach, rng) if len(points) > leaf else None
-        return [ball, *(node(points[side]) for side in ball.split(points, reach))] if ball else []
+    def node(points: np.ndarray, depth: int) -> list:
+        # A leaf's path through the tree is its name, a 64-bit number.
+        ball = best_ball(points, reach, rng) if len(points) > leaf and depth < 60 else None
+        return [ball, *(node(points[side], depth + 1) for side in ball.split(points, reach))] if ball else []
 
-    return node(sample)
+    return node(sample, 0)
 
 
 def leaves(tree: list, points: np.ndarray, reach: int, path: int = 1) -> Iterator[tuple[int, np.ndarray]]:
@@ -105,49 +113,57 @@ def leaves(tree: list, points: np.ndarray, reach: int, path: int = 1) -> Iterato
             yield path, at
 
 
-def close_links(points: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect all points at most ``reach`` bits apart: each point and the first of its group."""
+def close_links(points: np.ndarray, half: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect all points at most ``reach`` bits apart, of which ``half`` has at most half as many.
+
+    Returns each linked point and the first of its group. Points whose halves are too alike to be
+    divided by them are divided by all their bits.
+    """
     forest, rng = common.Forest(len(points)), np.random.default_rng(0)
     todo = [np.arange(len(points))]
     while todo:
         at = todo.pop()
-        ball = best_ball(points[at], reach, rng) if len(at) > 128 else None
-        if ball:
-            todo += [at[side] for side in ball.split(points[at], reach)]
-            continue
-        for k in range(0, len(at), 256):
-            a, b = np.nonzero(np.bitwise_count(points[at[k : k + 256], None] ^ points[None, at[k:]]) <= reach)
-            forest.link(at[k + a], at[k + b])
+        for keys, near in ((half, reach // 2), (points, reach)):
+            ball = best_ball(keys[at], near, rng) if len(at) > 128 else None
+            if ball:
+                todo += [at[side] for side in ball.split(keys[at], near)]
+                break
+        else:
+            for k in range(0, len(at), 256):
+                a, b = np.nonzero(np.bitwise_count(points[at[k : k + 256], None] ^ points[None, at[k:]]) <= reach)
+                forest.link(at[k + a], at[k + b])
     linked = np.flatnonzero(forest.roots != np.arange(len(points)))
     return points[linked], points[forest.roots[linked]]
 
 
-def fingerprint_links(prints: DataFrame, reach: int, leaf: int = 100_000, sample: int = 20_000) -> DataFrame:
+def fingerprint_links(prints: DataFrame, reach: int, leaf: int = 20_000, sample: int = 100_000) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints at most ``reach`` bits apart.
 
-    ``prints`` has one row per distinct ``fingerprint``. The tree is grown on a
+    ``prints`` has one row per distinct ``fingerprint``. The trees are grown on a
     tenth of them, at most about ``sample``, until a leaf should get ``leaf`` of
     all; leaves that turn out larger are compared in blocks.
     """
-    total = prints.count()
-    share = min(0.1, sample / max(total, 1))
-    chosen = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1_000_000)) < int(share * 1_000_000))
-    points = np.sort(np.array([r[0] for r in chosen.select("fingerprint").collect()], np.int64)).view(np.uint64)
-    tree = grow(points, max(8, int(leaf * share)), reach)
+    share = min(0.1, sample / max(prints.count(), 1))
+    chosen = prints.where(F.pmod(F.xxhash64("fingerprint"), F.lit(1 << 50)) < int(share * (1 << 50)))
+    points = np.sort(chosen.select("fingerprint").toArrow().column(0).to_numpy()).view(np.uint64)
+    trees = [grow(half, max(32, int(leaf * share)), reach // 2) for half in halves(points)]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = batch.column(0).to_numpy().view(np.uint64)
-            for path, at in leaves(tree, points, reach):
-                yield pa.record_batch([pa.array(np.full(len(at), path)), pa.array(points[at].view(np.int64))], ["leaf", "fingerprint"])
+            for k, half in enumerate(halves(points)):
+                for path, at in leaves(trees[k], half, reach // 2):
+                    names = [pa.array(np.full(len(at), x)) for x in (k, path)]
+                    yield pa.record_batch([*names, pa.array(points[at].view(np.int64))], ["half", "leaf", "fingerprint"])
 
     def compare(cell: pa.Table) -> pa.Table:
-        a, b = close_links(cell.column("fingerprint").to_numpy().view(np.uint64), reach)
+        points = cell.column("fingerprint").to_numpy().view(np.uint64)
+        a, b = close_links(points, halves(points)[cell.column("half")[0].as_py()], reach)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    dealt = prints.select("fingerprint").mapInArrow(deal, "leaf bigint, fingerprint bigint")
-    cells = common.in_cells(dealt, ["leaf"], "fingerprint", 2 * leaf)
-    return cells.select("leaf", "cell", "fingerprint").groupBy("leaf", "cell").applyInArrow(compare, "a bigint, b bigint")
+    dealt = prints.select("fingerprint").mapInArrow(deal, "half bigint, leaf bigint, fingerprint bigint")
+    cells = common.in_cells(dealt, ["half", "leaf"], "fingerprint", 2 * leaf)
+    return cells.select("half", "leaf", "cell", "fingerprint").groupBy("half", "leaf", "cell").applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, words: int = 3, reach: int = 3) -> DataFrame:

@@ -45,14 +45,54 @@ def test_fingerprints_and_groups_equal_brute_force(spark):
     assert [got[k].component_id for k in range(len(texts))] == forest.roots.tolist()
 
 
-def test_tree_keeps_every_close_pair():
+def _groups(points: list[int], reach: int) -> dict[int, int]:
+    """Smallest point that each point reaches over links of at most ``reach`` bits, by plain search."""
+    home: dict[int, int] = {}
+    for first in sorted(points):
+        todo = [first]
+        while todo:
+            if (p := todo.pop()) not in home:
+                home[p] = first
+                todo += [q for q in points if q not in home and (p ^ q).bit_count() <= reach]
+    return home
+
+
+def test_small_leaves_link_the_same_fingerprints_as_brute_force(spark):
     rng = np.random.default_rng(2)
-    base = rng.integers(0, 2**63, 3000).astype(np.uint64)
-    near = base[:300] ^ (np.uint64(1) << rng.integers(0, 64, 300).astype(np.uint64))
-    points = np.unique(np.concatenate([base, near]))
-    tree = simhash.grow(points[::5], 60, 3)
-    homes = [set(points[at].tolist()) for _, at in simhash.leaves(tree, points, 3)]
-    assert len(homes) > 3 and all(any({a, b} <= h for h in homes) for a, b in zip(base[:300].tolist(), near.tolist()))
+    base = rng.integers(0, 2**63, 1000).astype(np.uint64)
+    near = base[:400].copy()
+    for _ in range(3):
+        near ^= np.uint64(1) << rng.integers(0, 64, 400).astype(np.uint64)
+    # Fingerprints with one and the same upper half, which only the lower bits tell apart.
+    alike = np.uint64(7 << 32) | rng.integers(0, 2**12, 300).astype(np.uint64)
+    points = np.unique(np.concatenate([base, near, alike]))
+    prints = spark.createDataFrame([(k,) for k in points.view(np.int64).tolist()], "fingerprint bigint")
+    links = simhash.fingerprint_links(prints, 3, leaf=100, sample=5000).collect()
+    linked: dict[int, set[int]] = {}
+    for a, b in links:
+        assert a != b
+        linked.setdefault(a % 2**64, set()).add(b % 2**64)
+        linked.setdefault(b % 2**64, set()).add(a % 2**64)
+    reached: dict[int, int] = {}
+    for first in points.tolist():
+        todo = [first]
+        while todo:
+            if (p := todo.pop()) not in reached:
+                reached[p] = first
+                todo += linked.get(p, ())
+    assert reached == _groups(points.tolist(), 3)
+
+
+def test_trees_deal_few_copies_of_very_many_fingerprints():
+    # A sample stands for a billion fingerprints: leaves of 320,000 get 32 of 100,000.
+    points = np.random.default_rng(5).integers(0, 2**63, 100_000).astype(np.uint64)
+    copies = 0
+    for half in simhash.halves(points):
+        tree = simhash.grow(half, 32, 1)
+        sizes = [len(at) for _, at in simhash.leaves(tree, half, 1)]
+        copies += sum(sizes) / len(points)
+        assert max(sizes) <= 32
+    assert copies < 20
 
 
 def test_one_document_of_each_group_stays(spark):
