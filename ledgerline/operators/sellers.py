@@ -1,4 +1,4 @@
-"""Seller dimension: refresh from the feed, name history, name collisions, identity groups."""
+"""Seller dimension: refresh from the feed, name history, name collisions, misspelt names, identity groups."""
 
 from __future__ import annotations
 
@@ -86,6 +86,55 @@ def seller_name_collisions(sellers: DataFrame) -> DataFrame:
     )
 
 
+# From this length on, two names may differ by two typing errors; shorter ones by one.
+TWO_ERRORS_FROM = 8
+# Longer names are looked up by thirds, as the ways to delete two characters grow with the square of the length.
+LONG_NAME = 60
+
+# Hashes of a name without any two of its characters. The two positions behind its end stand for deleting nothing,
+# so the name itself and those without one character are among them. Short names keep one position there.
+_SHORTENED = f"""
+array_distinct(flatten(transform(sequence(1, length(name) + 1), i ->
+    transform(sequence(if(length(name) < {TWO_ERRORS_FROM}, greatest(i, length(name)), i) + 1, length(name) + 2), j ->
+        xxhash64(concat(substring(name, 1, i - 1), substring(name, i + 1, j - i - 1), substring(name, j + 1)))))))
+"""
+# Hashes of a long name's thirds, each with the name's length and the third's number.
+_THIRDS = """
+transform(sequence(0, 2), k -> xxhash64(length(name), k, substring(name, k * (length(name) div 3) + 1, (length(name) div 3))))
+"""
+# The same for all names of this length or up to two characters less that may have a third in common with this one.
+_THIRDS_NEARBY = """
+array_distinct(flatten(flatten(transform(sequence(length(name) - 2, length(name)), n -> transform(sequence(0, 2), k ->
+    transform(sequence(greatest(k * (n div 3) - 2, 0), k * (n div 3) + 2), at ->
+        xxhash64(n, k, substring(name, at + 1, (n div 3)))))))))
+"""
+
+
+def misspelt_seller_names(sellers: DataFrame) -> DataFrame:
+    """Pairs of normalised seller names that one typing error tells apart, or two if both have 8 characters or more.
+
+    Two names that are at most two insertions, deletions or replacements apart become equal when up to two characters
+    are deleted from each. So names meet only where such shortened forms are equal, and the distance is then checked.
+    Of names over 60 characters, one third must have stayed intact instead. Names that are null or blank are left out.
+    """
+    named = sellers.select("id", name_key().alias("name")).where("name != ''").groupBy("name").agg(F.sort_array(F.collect_set("id")).alias("ids"))
+    names = named.select("name")
+
+    def keyed(rows: DataFrame, keys: str, name: str) -> DataFrame:
+        return rows.select(F.explode(F.expr(keys)).alias("key"), F.col("name").alias(name))
+
+    usual, long = names.where(F.length("name") <= LONG_NAME + 2), names.where(F.length("name") > LONG_NAME)
+    edits = F.levenshtein("a", "b", 2)
+    both_long = F.least(F.length("a"), F.length("b")) >= TWO_ERRORS_FROM
+    near = (F.col("a") != F.col("b")) & ((edits == 1) | (edits == 2) & both_long)
+    found = keyed(usual, _SHORTENED, "a").join(keyed(usual, _SHORTENED, "b"), "key").where(F.col("a") < F.col("b")).where(near)
+    found = found.unionByName(keyed(long, _THIRDS, "a").join(keyed(long, _THIRDS_NEARBY, "b"), "key").where(near))
+    pairs = found.select(F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b")).distinct()
+    pairs = pairs.join(named.select(F.col("name").alias("name_a"), F.col("ids").alias("ids_a")), "name_a")
+    pairs = pairs.join(named.select(F.col("name").alias("name_b"), F.col("ids").alias("ids_b")), "name_b")
+    return pairs.select("name_a", "name_b", F.levenshtein("name_a", "name_b").alias("edits"), "ids_a", "ids_b")
+
+
 def seller_identity_groups(sellers: DataFrame, checkpoint_every: int = 2) -> DataFrame:
     """Connected groups of seller ids linked by a shared normalised name.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import DEFAULT_AS_OF, DEFAULT_DAYS
-from ledgerline.operators import activity, approx, demand, development, export, funnel, history, itemsets, quality, sales
+from ledgerline.operators import activity, approx, breaks, demand, development, export, funnel, history, itemsets, quality, sales
 from ledgerline.operators import sellers as sellers_ops
 from ledgerline.plans import feeds
 from ledgerline.sources import storage, tables
@@ -443,3 +443,13 @@ def status_paths(spark, data_dir, pattern=("paid", "cancelled")):
 def margin_percentiles(spark, data_dir, days=DEFAULT_DAYS, as_of=DEFAULT_AS_OF):
     """Exact percentiles of line margin per channel over the export."""
     return sales.margin_percentiles(order_lines(spark, data_dir, days, as_of))
+
+
+def misspelt_seller_names(spark, data_dir):
+    """Pairs of seller names that differ by one or two typing errors."""
+    return sellers_ops.misspelt_seller_names(tables.sellers(spark, data_dir))
+
+
+def seller_margin_breaks(spark, data_dir):
+    """Periods of steady daily margin of each seller."""
+    return breaks.seller_margin_breaks(export.dedup_orders(tables.order_versions(spark, data_dir)), tables.order_items(spark, data_dir))
