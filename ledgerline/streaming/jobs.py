@@ -13,7 +13,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -472,3 +472,51 @@ def stream_hourly_updates(
     )
     run_available(writer)
     return spark.read.parquet(target)
+
+
+# --- bursts of updates --------------------------------------------------------------
+
+_SLOTS = T.StructType(
+    [
+        T.StructField("seller_id", T.LongType()),
+        T.StructField("slot", T.LongType()),
+        T.StructField("started_at", T.TimestampNTZType()),
+        T.StructField("ended_at", T.TimestampNTZType()),
+        T.StructField("versions", T.LongType()),
+    ]
+)
+
+
+def joined_bursts(slots: DataFrame, gap_minutes: int) -> DataFrame:
+    """Bursts from slots of time: a slot that begins at most ``gap_minutes`` after the one before it goes on with its burst."""
+    order = Window.partitionBy("seller_id").orderBy("slot")
+    before = F.lag("ended_at").over(order)
+    opens = before.isNull() | (F.timestamp_diff("MICROSECOND", before, F.col("started_at")) > gap_minutes * 60_000_000)
+    numbered = slots.withColumn("_opens", opens.cast("int")).withColumn("_burst", F.sum("_opens").over(order))
+    burst = numbered.groupBy("seller_id", "_burst").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("versions").alias("versions")
+    )
+    return burst.drop("_burst")
+
+
+def stream_seller_bursts(
+    spark: SparkSession, source: str, target: str, checkpoint: str, gap_minutes: int = 10, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Bursts of order versions per seller, each version at most ``gap_minutes`` after the one before; return the table of bursts.
+
+    Time is cut into slots as long as the gap, so the versions of a seller within one slot always
+    belong together. The stream keeps the first and last time and the number of versions of each
+    slot, whatever order they arrive in, and logs the slots that a micro-batch changes. At the end of a
+    run, slots are joined to bursts, and these replace the table at ``target``. A seller has as many slots as
+    there is time, not as many as versions, so one with very many versions is no burden to a task.
+    A version that arrives again counts once; those without a seller are left out.
+    """
+    log = f"{target.rstrip('/')}_slots"
+    versions = read_landing(spark, source, schemas.ORDER_VERSIONS, batch_bytes).where(F.col("seller_id").isNotNull()).dropDuplicates(["id"])
+    since = F.timestamp_diff("MICROSECOND", ts_literal("1970-01-01"), F.col("updated_at"))
+    slots = versions.groupBy("seller_id", F.floor(since / (gap_minutes * 60_000_000)).alias("slot")).agg(
+        F.min("updated_at").alias("started_at"), F.max("updated_at").alias("ended_at"), F.count("*").alias("versions")
+    )
+    writer = slots.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    run_available(writer.foreachBatch(lambda df, batch_id: write_batch(df, log, batch_id)))
+    return storage.refresh(joined_bursts(latest_per_key(read_log(spark, log, _SLOTS), ["seller_id", "slot"]), gap_minutes), target)
