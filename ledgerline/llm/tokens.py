@@ -30,8 +30,11 @@ from pyspark.sql import functions as F
 from ledgerline.llm import common
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-# Entries after which a process empties its tables, which are filled again as needed.
-KEPT = 1_000_000
+# Entries (states, transitions, looked-up pairs of pieces and chunks) after which a process empties its tables, which are
+# filled again as needed. An entry takes 100 to 200 bytes.
+KEPT = 2_000_000
+# Longer chunks are counted anew each time.
+LONGEST_KEPT = 50
 
 
 class Transducer:
@@ -48,13 +51,24 @@ class Transducer:
 
     def reset(self) -> None:
         # A state is a tuple of (characters since, last token there, tokens since), nearest first.
-        self.states: dict[tuple, int] = {((0, "", 0),): 0}
-        self.known: list[tuple] = [((0, "", 0),)]
-        self.moves: list[dict[str, tuple[int, int]]] = [{}]
+        self.states: dict[tuple, int] = {}
+        self.known: list[tuple] = []
+        self.moves: list[dict[str, tuple[int, int]]] = []
         self.chunks: dict[str, int] = {}
+        self.kept = 0
+        self.number(((0, "", 0),))
         self.apart = cache(self._apart)
         self.whole = cache(lambda piece: len(piece) == 1 or piece in self.scores and self.merged(piece) == [piece])
 
+    def number(self, state: tuple) -> int:
+        """The number of a state, which is a new one if the state is."""
+        if state not in self.states:
+            self.states[state] = len(self.known)
+            self.known.append(state)
+            self.moves.append({})
+            self.kept += 1
+        return self.states[state]
+
     def merged(self, text: str) -> list[str]:
         """The tokenizer's definition: merge the best pair, the first of equals, until none is left."""
         parts = list(text)
@@ -72,18 +86,14 @@ class Transducer:
         """Next state and change of the count for ``char``, which stands behind ``text`` in its chunk."""
         for since, last, fewer in reversed(self.known[state]):
             piece = text[len(text) - since :] + char
+            self.kept += 1
             # A character that no piece holds is a token by itself, or one for each of its bytes.
             if self.whole(piece) and self.apart(last, piece):
                 break
         cost = 1 if len(piece) > 1 or piece in self.scores else len(char.encode())
         change = cost - fewer
         grow = [(n + 1, t, k + change) for n, t, k in self.known[state] if text[len(text) - n :] + char in self.heads]
-        new = ((0, piece, 0), *grow)
-        if new not in self.states:
-            self.states[new] = len(self.known)
-            self.known.append(new)
-            self.moves.append({})
-        return self.states[new], change
+        return self.number(((0, piece, 0), *grow)), change
 
     def count(self, chunk: str) -> int:
         """Tokens of a chunk."""
@@ -92,12 +102,18 @@ class Transducer:
             for k, char in enumerate(chunk):
                 step = self.moves[state].get(char)
                 if step is None:
+                    if self.kept > KEPT:
+                        here = self.known[state]
+                        self.reset()
+                        state = self.number(here)
                     step = self.moves[state][char] = self.move(state, chunk[max(0, k - self.longest) : k], char)
                 state = step[0]
                 total += step[1]
-            if len(self.chunks) + len(self.known) > KEPT:
+            if self.kept > KEPT:
                 self.reset()
-            self.chunks[chunk] = total
+            if len(chunk) <= LONGEST_KEPT:
+                self.chunks[chunk] = total
+                self.kept += 1
         return total
 
 

@@ -99,7 +99,8 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mixed(docs).columns == docs.columns and mixing.mix(docs.limit(0)).count() == 0
 
 
-def test_token_counts_equal_the_tokenizer():
+@pytest.mark.parametrize("kept", [tokens.KEPT, 300])
+def test_token_counts_equal_the_tokenizer(monkeypatch, kept):
     if not os.environ.get("TOKENIZER_DIR"):
         pytest.skip("TOKENIZER_DIR is not set")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
@@ -107,8 +108,13 @@ def test_token_counts_equal_the_tokenizer():
     rng = random.Random(4)
     texts = ["", " ", "  a  b ", "</s> <s> <0x0A>", "日本語 😀\n\n\tx", "\x00", "▁▁ a", "a" * 5000, "ab" * 3000]
     texts += ["".join(rng.choice("abcdehinorst  \n▁é.THE0") for _ in range(rng.randrange(80))) for _ in range(500)]
+    texts.append("".join(map(chr, rng.choices(range(0x4E00, 0x9FFF), k=3000))))
     expected = sentencepiece.SentencePieceProcessor(model_proto=model).encode(texts)
+    # With few entries allowed, the tables are emptied many times within a chunk, and stay small.
+    monkeypatch.setattr(tokens, "KEPT", kept)
+    tokens.compiled.cache_clear()
     assert tokens.count_tokens([*texts, None], model).tolist() == [*map(len, expected), 0]
+    assert tokens.compiled(model)[1].kept < kept + 100
 
 
 def test_main_text_of_pages():
