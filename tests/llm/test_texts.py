@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -61,21 +62,52 @@ def test_leaks_survive_replaced_words(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     benchmark = spark.createDataFrame([(7, item), (7, item), (8, None), (9, ""), (None, "a b c d e f")], "item_id bigint, text string")
     assert {r.doc_id for r in decontamination.clean_documents(docs, benchmark).collect()} == {2, 3, 4}
-    found = docs.select("doc_id", F.explode(decontamination.leaks(F.col("text"), benchmark, block_words=3)).alias("leak")).collect()
-    assert {r.doc_id: round(r.leak.overlap * 14) for r in found} == {0: 14, 1: 12, 5: 14}
+    found = decontamination.leaks(docs, benchmark, "doc_id").collect()
+    assert {r.doc_id: round(r.overlap * 14) for r in found} == {0: 14, 1: 12, 5: 14}
     assert decontamination.clean_documents(docs, benchmark.limit(0)).count() == 6
 
 
-def test_short_and_unnumbered_items_leak():
+def test_short_and_unnumbered_items_leak(spark):
     words = "seven green lamps burn under quiet windows tonight again".split()
+    items, texts, expected = [(None, "seven1 green1 lamps1 burn1")], [(0, "seven1 green1 lamps1 and green1 lamps1 burn1")], {}
     for n in range(1, 10):
-        known = decontamination.Benchmark([None], pa.array([" ".join(words[:n])]))
-        changed = [[*words[:k], "other", *words[k + 1 : n]] for k in range(n)]
-        texts = pa.array([f"before {' '.join(text)} after" for text in [words[:n], *changed]])
-        share = (n - 1) / n
-        assert known.overlaps(texts, 0.8, 50) == [[(None, 1.0)], *([[(None, share)] if share >= 0.8 else []] * n)]
-    known = decontamination.Benchmark([1], pa.array(["seven green lamps burn"]))
-    assert known.overlaps(pa.array(["seven green lamps and green lamps burn"]), 0.8, 50) == [[]]
+        item = [f"{word}{n}x" for word in words[:n]]
+        items.append((n, " ".join(item)))
+        for k, text in enumerate([item, *([*item[:k], "other", *item[k + 1 :]] for k in range(n))]):
+            texts.append((n * 100 + k, f"before {' '.join(text)} after"))
+            if k == 0 or n >= 5:
+                expected[n * 100 + k, n] = 1.0 if k == 0 else (n - 1) / n
+    docs, benchmark = spark.createDataFrame(texts, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    assert {(r.doc_id, r.item_id): r.overlap for r in decontamination.leaks(docs, benchmark, "doc_id").collect()} == expected
+
+
+def test_leaks_equal_brute_force(spark):
+    """Items of every length laid over every place of every text; up to a fifth of a copied stretch is replaced."""
+    rng, vocabulary, window = random.Random(12), np.array([f"w{k}" for k in range(300)] + ["other"]), 50
+    items = [np.array(rng.choices(range(300), k=n)) for n in (10, 15, 20, 50, 60, 190, 210, 430, 900)]
+    texts, expected = [], {}
+    for k in range(72):
+        text, item = np.array(rng.choices(range(300), k=rng.choice((2, 40, 130, 700)))), items[k % len(items)]
+        start = rng.randrange(max(1, len(item) - window + 1))
+        copy = item[start : start + window].copy()
+        copy[rng.sample(range(len(copy)), k=len(copy) // rng.choice((3, 5, 10)))] = 300
+        texts.append(np.insert(text, len(text) // 2, copy))
+        for j, item in enumerate(items):
+            n = min(window, len(item))
+            stretches = [np.lib.stride_tricks.sliding_window_view(words, n) for words in (texts[k], item) if len(words) >= n]
+            best = max((int((stretches[0] == stretch).sum(1).max()) for stretch in stretches[1]), default=0) if len(stretches) == 2 else 0
+            if best >= 0.8 * n:
+                expected[k, j] = best / n
+    texts, items = ([vocabulary[words] for words in rows] for rows in (texts, items))
+    docs = spark.createDataFrame([(k, " ".join(t), "x", 1) for k, t in enumerate(texts)] * 2, "doc_id bigint, text string, item_id string, piece int")
+    benchmark = spark.createDataFrame([(k, " ".join(t), 0) for k, t in enumerate(items)], "item_id bigint, text string, seeds int")
+    got = {(r.doc_id, r.item_id): r.overlap for r in decontamination.leaks(docs, benchmark, "doc_id").collect()}
+    assert got.keys() == expected.keys() and len(got) > 40
+    # Next to the best place, a shifted one may add single words.
+    assert all(expected[pair] <= share <= expected[pair] + 0.1 for pair, share in got.items())
+    clean = decontamination.clean_documents(docs, benchmark)
+    assert clean.columns == docs.columns
+    assert sorted(r.doc_id for r in clean.collect()) == sorted(2 * [k for k in range(len(texts)) if k not in {a for a, _ in expected}])
 
 
 def test_items_without_an_id_count(spark):
