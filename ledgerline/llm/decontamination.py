@@ -22,8 +22,8 @@ from ledgerline.llm import common
 MASKS = ((0, 1, 2, 4, 5), (0, 1, 4, 6, 7), (0, 1, 2, 3, 4))
 # Those for short items, with the fewest and most words of such items. From 5 words on, one may be replaced.
 SHORT = {(0,): (1, 1), (0, 1): (2, 2), (0, 1, 2): (3, 7), (0, 1, 3): (5, 5)}
-# A table of 2**26 bits, 8 MB for a benchmark of any size, tells which seeds can't be in it.
-BITS = 26
+# A Bloom filter of 2**26 bits, 8 MB for a benchmark of any size, tells which seeds can't be in it. These bits of a seed, counted from the right, begin its two places.
+BITS, PLACES = 26, (38, 12)
 
 PARTS = pa.list_(pa.struct([
     ("words", pa.list_(pa.int32())),
@@ -84,9 +84,11 @@ def _text_parts(bits: np.ndarray, window: int):
         found = []
         for mask in (*MASKS, *SHORT):
             at, value = seeds(words, text, mask)
-            bit = value >> np.uint64(64 - BITS)
-            likely = (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
-            found.append((at[likely], value[likely]))
+            for place in PLACES:
+                bit = value >> np.uint64(place) & np.uint64((1 << BITS) - 1)
+                likely = (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                at, value = at[likely], value[likely]
+            found.append((at, value))
         at, value = (np.concatenate(x) for x in zip(*found))
         # A seed counts in each part that holds its first word: the last one that begins before it, and often the one before that.
         part = (at - bounds[text[at]]) // step
@@ -149,8 +151,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str, share: float = 0.8, w
     known = parts.select("item", F.explode("seeds").alias("seed")).select("item", "seed.seed", F.col("seed.at").alias("place"))
     known = common.stored(known)
 
-    bit = F.shiftrightunsigned("seed", 64 - BITS)
-    rows = known.groupBy(F.shiftright(bit, 15).alias("k")).agg(F.bitmap_construct_agg(bit.bitwiseAND(F.lit(32767))).alias("bits"))
+    places = [F.shiftrightunsigned("seed", place).bitwiseAND(F.lit((1 << BITS) - 1)) for place in PLACES]
+    rows = known.select(F.explode(F.array(*places)).alias("bit")).groupBy(F.shiftright("bit", 15).alias("k"))
+    rows = rows.agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND(F.lit(32767))).alias("bits"))
     bits = np.zeros((1 << (BITS - 15), 4096), np.uint8)
     for row in rows.toLocalIterator():
         bits[row.k] = np.frombuffer(row.bits, np.uint8)
