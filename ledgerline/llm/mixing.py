@@ -59,7 +59,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     source, group = ["_mix_name", "_mix_null"], ["_mix_name", "_mix_null", "_mix_class"]
     keys = common.saved(rows.select(*group, "_mix_order", "size"))
     classes = keys.groupBy(*group).agg(F.count("*").alias("n"), F.sum("size").alias("size"))
-    classes = common.saved(classes.withColumn("_mix_runs", F.ceil(F.col("n") / run).cast("int")))
+    # As a stored table of known size, it is sent to the documents while it is small, so that they aren't dealt by class.
+    classes = common.stored(classes.withColumn("_mix_runs", F.ceil(F.col("n") / run).cast("int")))
     names = classes.groupBy(*source).agg(F.sum("size").alias("source_size"))
     sized = targets(names.withColumn("source", F.when(~F.col("_mix_null"), F.col("_mix_name"))), weights, share, most).drop("source")
 
