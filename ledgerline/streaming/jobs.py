@@ -404,6 +404,11 @@ def stream_item_checks(
 
 # --- enrichment join ------------------------------------------------------------
 
+_ENRICH_VERSION = T.StructType([schemas.ORDER_VERSIONS[c] for c in ("id", "external_id", "channel", "seller_id", "status")])
+_ENRICHED = T.StructType(
+    [schemas.ORDER_ITEMS["order_id"], *_ENRICH_VERSION.fields[1:], *schemas.ORDER_ITEMS.fields[1:]]
+)
+
 
 def stream_items_enrich(
     spark: SparkSession,
@@ -413,26 +418,42 @@ def stream_items_enrich(
     checkpoint: str,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Inner stream-stream join of lines to versions on order_id = id; return the joined rows.
+    """Inner join of streaming lines to streaming versions on order_id = id; return the joined rows.
 
-    Either side may arrive first, so both sides stay in the join state. The
-    Parquet file sink is exactly-once through its own commit log.
+    Either side may arrive first, so both are kept in logs, not in the memory of executors. Each
+    micro-batch adds its rows to the logs, then joins its lines to all versions so far and its versions
+    to the lines of earlier batches, so each pair is joined once. Only order ids within the range of the new rows
+    are read from earlier batches: ids increase with arrival, so Parquet statistics skip most of them.
     """
-    items = read_landing(spark, items_source, schemas.ORDER_ITEMS, batch_bytes)
-    versions = read_landing(spark, versions_source, schemas.ORDER_VERSIONS, batch_bytes).select(
-        F.col("id").alias("_vid"), "external_id", "channel", "seller_id", "status"
-    )
-    joined = items.join(versions, items["order_id"] == versions["_vid"]).select(
-        "order_id", "external_id", "channel", "seller_id", "status", "sku", "qty", "revenue", "cost"
-    )
-    writer = (
-        joined.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", target)
-        .option("checkpointLocation", checkpoint)
-    )
-    run_available(writer)
-    return spark.read.parquet(target)
+    lines_log, versions_log = f"{target.rstrip('/')}_lines", f"{target.rstrip('/')}_versions"
+    lines = read_landing(spark, items_source, schemas.ORDER_ITEMS, batch_bytes).withColumn("_is_line", F.lit(True))
+    versions = read_landing(spark, versions_source, schemas.ORDER_VERSIONS, batch_bytes)
+    versions = versions.select(*_ENRICH_VERSION.names).withColumn("_is_line", F.lit(False))
+
+    def within(log: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
+        ends = other.agg(F.min(other_key).alias("lo"), F.max(other_key).alias("hi")).first()
+        return log.where(F.col(key).between(F.lit(ends["lo"]), F.lit(ends["hi"])))
+
+    def joined(lines: DataFrame, versions: DataFrame) -> DataFrame:
+        # A version has several lines, so the versions make the smaller hash table; lines are not sorted.
+        return lines.join(versions.hint("shuffle_hash"), F.col("order_id") == F.col("id")).select(*_ENRICHED.names)
+
+    def update(df: DataFrame, batch_id: int) -> None:
+        write_batch(df.where("_is_line").select(*schemas.ORDER_ITEMS.names), lines_log, batch_id)
+        write_batch(df.where("not _is_line").select(*_ENRICH_VERSION.names), versions_log, batch_id)
+        all_lines = read_log(spark, lines_log, schemas.ORDER_ITEMS, before=batch_id + 1)
+        all_versions = read_log(spark, versions_log, _ENRICH_VERSION, before=batch_id + 1).drop("batch_id")
+        new_lines = all_lines.where(F.col("batch_id") == batch_id)
+        new_versions = read_log(spark, versions_log, _ENRICH_VERSION).where(F.col("batch_id") == batch_id)
+        rows = joined(new_lines, within(all_versions, "id", new_lines, "order_id"))
+        if batch_id > 0:
+            earlier = all_lines.where(F.col("batch_id") < batch_id)
+            rows = rows.unionByName(joined(within(earlier, "order_id", new_versions, "id"), new_versions))
+        write_batch(rows, target, batch_id)
+
+    both = lines.unionByName(versions, allowMissingColumns=True)
+    run_available(both.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update))
+    return read_log(spark, target, _ENRICHED).drop("batch_id")
 
 
 # --- hourly updates -------------------------------------------------------------
