@@ -23,7 +23,6 @@ from ledgerline.functions.columns import (
     line_margin,
     money_sum,
     ntz_to_instant,
-    period_start,
     ts_literal,
 )
 from ledgerline.operators import export
@@ -189,94 +188,49 @@ _SUMMARY_SCHEMA = T.StructType(
         T.StructField("orders_count", T.LongType()),
     ]
 )
-_BEST_STATE = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("channel", T.StringType()),
-        T.StructField("seller_id", T.LongType()),
-        T.StructField("delivered", T.BooleanType()),
-        T.StructField("at_us", T.LongType()),
-    ]
+_BEST_LOG = T.StructType(
+    [schemas.ORDER_VERSIONS[c] for c in ("external_id", "id", "channel", "seller_id", "updated_at", "delivered_at")]
 )
-_BEST_CHANGE = T.StructType(
-    [
-        T.StructField("external_id", T.StringType()),
-        T.StructField("old_id", T.LongType()),
-        T.StructField("old_channel", T.StringType()),
-        T.StructField("old_seller_id", T.LongType()),
-        T.StructField("new_id", T.LongType()),
-        T.StructField("new_channel", T.StringType()),
-        T.StructField("new_seller_id", T.LongType()),
-    ]
-)
-
-
-def _rank(delivered, at_us, version_id):
-    """Sort key of a version: delivered first, then latest time, then lowest id."""
-    return (bool(delivered), int(at_us), -int(version_id))
 
 
-def _track_best(key, chunks, state):
-    """Group-state function: keep the best version of one order; emit (old, new) when it changes.
+def best_changes(versions: DataFrame) -> DataFrame:
+    """Orders whose best version changes in a micro-batch: ``new`` and ``old`` versions, ``old`` NULL for a new order.
 
-    The order's new rows arrive in chunks and are folded into a running
-    best, so memory stays bounded however many rows one order has.
+    The state keeps the versions given for each order with the time of the micro-batch that
+    read them, so the best one before this micro-batch is known without looking up earlier results.
     """
-    import pandas as pd
-
-    def plain_int(v):
-        return None if pd.isna(v) else int(v)
-
-    def plain_str(v):
-        return None if pd.isna(v) else str(v)
-
-    old = tuple(state.get) if state.exists else None
-    best = old
-    for pdf in chunks:
-        # Columns holding NULLs arrive as floats or objects; store plain Python values.
-        for row in pdf.itertuples(index=False):
-            cand = (
-                int(row.id),
-                plain_str(row.channel),
-                plain_int(row.seller_id),
-                bool(row.delivered),
-                int(row.at_us),
-            )
-            if best is None or _rank(cand[3], cand[4], cand[0]) > _rank(best[3], best[4], best[0]):
-                best = cand
-    if best is None or (old is not None and best[0] == old[0]):
-        return
-    state.update(tuple(best))
-    yield pd.DataFrame(
-        [
-            {
-                "external_id": key[0],
-                "old_id": None if old is None else old[0],
-                "old_channel": None if old is None else old[1],
-                "old_seller_id": None if old is None else old[2],
-                "new_id": best[0],
-                "new_channel": best[1],
-                "new_seller_id": best[2],
-            }
-        ]
+    version = F.struct(
+        F.col("delivered_at").isNotNull().alias("delivered"),
+        F.coalesce("delivered_at", "updated_at").alias("at"),
+        (-F.col("id")).alias("neg_id"),
+        "id",
+        "channel",
+        "seller_id",
     )
-
-
-def _contribution(best: DataFrame, items: DataFrame, sellers: DataFrame, sign: int) -> DataFrame:
-    """Signed summary measures of the export rows of the given best versions."""
-    rows = (
-        export.join_items(export.join_sellers(best, sellers), items)
-        .where(F.col("channel").isNotNull() & F.col("seller").isNotNull())
-        .withColumn("margin", line_margin())
-    )
-    g = rows.groupBy(*_SUMMARY_KEYS).agg(
+    # Within a streaming query, the current time is that of the micro-batch, also when it is replayed.
+    reads = versions.select("external_id", version.alias("version"), F.current_timestamp().alias("read_at"))
+    orders = reads.groupBy("external_id").agg(F.collect_list(F.struct("version", "read_at")).alias("reads"))
+    orders = orders.withColumn("now", F.current_timestamp())
+    before = F.filter("reads", lambda r: r["read_at"] != F.col("now"))
+    changes = orders.select(F.array_max("reads.version").alias("new"), F.array_max(before["version"]).alias("old"))
+    return changes.where(~F.col("new").eqNullSafe(F.col("old")))
+
+
+def _contribution(changes: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """What changes of best versions add to the summary: lines of new versions count, those of old ones are taken off."""
+    new = changes.select("new.*").withColumn("sign", F.lit(1))
+    old = changes.where(F.col("old").isNotNull()).select("old.*").withColumn("sign", F.lit(-1))
+    versions = new.unionByName(old).select("sign", "id", "channel", "seller_id")
+    named = export.join_sellers(versions, sellers).where(F.col("channel").isNotNull() & F.col("seller").isNotNull())
+    rows = export.join_items(named, items).withColumn("margin", line_margin())
+    orders = rows.groupBy(*_SUMMARY_KEYS, "id", "sign").agg(
         money_sum("revenue").alias("revenue_sum"),
         money_sum("cost").alias("cost_sum"),
         money_sum("margin").alias("margin_sum"),
         F.count("sku").alias("items_count"),
-        F.countDistinct("id").alias("orders_count"),
+        F.lit(1).cast("bigint").alias("orders_count"),
     )
-    return g.select(*_SUMMARY_KEYS, *[(F.col(m) * F.lit(sign)).alias(m) for m in _MEASURES])
+    return orders.select(*_SUMMARY_KEYS, *[F.when(F.col("sign") > 0, F.col(m)).otherwise(-F.col(m)).alias(m) for m in _MEASURES])
 
 
 def _latest_batch_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
@@ -302,31 +256,21 @@ def stream_sales_summary(
 ) -> DataFrame:
     """Sales summary kept current as versions stream in; return the current summary.
 
-    The state store keeps the best in-period version of each order
-    (``applyInPandasWithState``), which emits a change only when a new
-    version beats the kept one. Each batch adds the new versions' lines and
-    retracts the superseded ones': every measure is additive per best
+    A first stream logs the best in-period version of each order per micro-batch, so that an order with very many
+    versions is small in all that follows. A second one reads this log and keeps these
+    versions in its state (``best_changes``). Each of its batches adds the lines of new best versions
+    and retracts those of superseded ones: every measure is additive per best
     version (each contributes one distinct order id to its group). A batch
     reads only the previous batch's summary, so its cost follows its changes
     and the number of groups, not the history.
     """
-    cutoff = ts_literal(period_start(as_of, days))
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    stream = (
-        read_landing(spark, source, schemas.ORDER_VERSIONS, batch_bytes)
-        .where(F.col("date") >= cutoff)
-        .select(
-            "external_id",
-            "id",
-            "channel",
-            "seller_id",
-            F.col("delivered_at").isNotNull().alias("delivered"),
-            F.timestamp_diff("MICROSECOND", epoch, F.coalesce("delivered_at", "updated_at")).alias("at_us"),
-        )
-    )
-    changes = stream.groupBy("external_id").applyInPandasWithState(
-        _track_best, _BEST_CHANGE, _BEST_STATE, "append", "NoTimeout"
-    )
+    log = f"{target.rstrip('/')}_best"
+    landed = export.within_days(read_landing(spark, source, schemas.ORDER_VERSIONS, batch_bytes), days, as_of)
+    writer = landed.select(*_BEST_LOG.names).writeStream.option("checkpointLocation", f"{checkpoint}/versions")
+    run_available(writer.foreachBatch(lambda df, batch_id: write_batch(export.dedup_orders(df), log, batch_id)))
+    if not storage.exists(spark, log):
+        return spark.createDataFrame([], _SUMMARY_SCHEMA)
+    changes = best_changes(read_landing(spark, log, _BEST_LOG, batch_bytes))
 
     def update(changes_df: DataFrame, batch_id: int) -> None:
         # The batch feeds several branches; materialise it once so the stateful
@@ -339,19 +283,7 @@ def stream_sales_summary(
             batch.unpersist()
 
     def _apply_changes(batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(
-            "external_id",
-            F.col("new_id").alias("id"),
-            F.col("new_channel").alias("channel"),
-            F.col("new_seller_id").alias("seller_id"),
-        )
-        old = batch.where(F.col("old_id").isNotNull()).select(
-            "external_id",
-            F.col("old_id").alias("id"),
-            F.col("old_channel").alias("channel"),
-            F.col("old_seller_id").alias("seller_id"),
-        )
-        delta = _contribution(new, items, sellers, 1).unionByName(_contribution(old, items, sellers, -1))
+        delta = _contribution(batch, items, sellers)
         previous = _latest_batch_before(spark, target, batch_id)
         if previous is not None:
             prev = spark.read.schema(_SUMMARY_SCHEMA).parquet(f"{target}/batch_id={previous}")
@@ -364,8 +296,8 @@ def stream_sales_summary(
         typed = summary.select(*[F.col(f.name).cast(f.dataType) for f in _SUMMARY_SCHEMA.fields])
         write_batch(typed, target, batch_id)
 
-    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(update)
-    run_available(writer)
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/orders")
+    run_available(writer.foreachBatch(update))
     latest = _latest_batch_before(spark, target, 1 << 62)
     if latest is None:
         return spark.createDataFrame([], _SUMMARY_SCHEMA)

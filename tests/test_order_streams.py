@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from decimal import Decimal
 
@@ -37,3 +38,26 @@ def test_lines_and_versions_meet_once_in_any_order(spark, scratch):
     assert pairs == [(1, "o1", "a"), (1, "o1", "a"), (1, "o1", "d"), (2, "o2", "b"), (2, "o2", "b"), (3, "o3", "c"), (4, "o4", "e")]
     # Rows that wait for the other side lie in logs, not in the state that executors hold in memory.
     assert not os.path.exists(f"{checkpoint}/state")
+
+
+def test_summary_takes_off_superseded_versions(spark, scratch):
+    day = dt.datetime(2024, 12, 1)
+
+    def version(key, order, seller, **times):
+        return {"id": key, "external_id": order, "date": day, "channel": "web", "seller_id": seller, **times}
+
+    items = spark.createDataFrame([tuple(_line(k, "a", 10 * k).values()) for k in range(1, 7)], schemas.ORDER_ITEMS)
+    sellers = spark.createDataFrame([(1, "one"), (2, "two")], schemas.SELLERS)
+    runs = [
+        # Versions 1 and 2 have no times at all; the lower id is the better one.
+        [[version(2, "p", 1), version(1, "p", 1)], [version(3, "q", 1, updated_at=day)]],
+        # Order q moves to another seller, then a late version that is no better arrives, and version 3 again.
+        [[version(4, "q", 2, updated_at=day, delivered_at=day)], [version(5, "q", 1, updated_at=day + dt.timedelta(9))], [version(3, "q", 1, updated_at=day)]],
+        [[version(6, "p", 2, updated_at=day)]],
+    ]
+    expected = [{"one": (40, 2)}, {"one": (10, 1), "two": (40, 1)}, {"two": (100, 2)}]
+    for landed, sums in zip(runs, expected):
+        for rows in landed:
+            _land(spark, f"{scratch}/landing", schemas.ORDER_VERSIONS, rows)
+        got = jobs.stream_sales_summary(spark, f"{scratch}/landing", items, sellers, f"{scratch}/target", f"{scratch}/checkpoint", batch_bytes=1)
+        assert {r.seller: (r.revenue_sum, r.orders_count) for r in got.collect()} == sums
