@@ -47,6 +47,14 @@ def test_sets_equal_intersections_of_baskets(spark):
     assert itemsets.frequent_sku_sets(kept, items.limit(0)).count() == 0
 
 
+def test_baskets_grow_each_set_once(spark):
+    held = spark.createDataFrame([(list("abcd"), [sku]) for sku in "abcd"], "basket array<string>, skus array<string>")
+    grown = itemsets.growths(held)
+    assert sorted(r.skus[0] + r.other for r in grown.collect()) == ["ab", "ac", "ad", "bc", "bd", "cd"]
+    held = grown.selectExpr("basket", "array_append(skus, other) skus")
+    assert sorted("".join(r.skus) + r.other for r in itemsets.growths(held).collect()) == ["abc", "abd", "acd", "bcd"]
+
+
 def test_sets_of_stored_orders(spark, sf0001):
     kept = {r.id: set() for r in export.dedup_orders(tables.order_versions(spark, sf0001)).collect()}
     for r in tables.order_items(spark, sf0001).collect():
