@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ledgerline.plans import batch
 
 
@@ -33,3 +35,10 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         assert a.exceptAll(b).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+@pytest.mark.parametrize("job", ["period_comparison"])
+def test_lines_are_not_sorted_for_their_join(spark, sf001, job):
+    # Only the versions are held in memory, so a task's memory doesn't follow the number of lines.
+    p = plan(getattr(batch, job)(spark, sf001))
+    assert "ShuffledHashJoin" in p and "BuildLeft" in p and "SortMergeJoin" not in p
