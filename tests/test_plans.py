@@ -37,7 +37,21 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
-@pytest.mark.parametrize("job", ["period_comparison", "cumulative_margin", "monthly_margin_trend", "margin_by_channel", "rank_channels", "margin_reconciliation", "seller_margin_trend", "order_lines", "quality_gate", "sort_export"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        "period_comparison",
+        "cumulative_margin",
+        "monthly_margin_trend",
+        "margin_by_channel",
+        "rank_channels",
+        "margin_reconciliation",
+        "seller_margin_trend",
+        "order_lines",
+        "quality_gate",
+        "sort_export",
+    ],
+)
 def test_lines_are_not_sorted_for_their_join(spark, sf001, job):
     # Only the versions are held in memory, so a task's memory doesn't follow the number of lines.
     p = plan(getattr(batch, job)(spark, sf001))
